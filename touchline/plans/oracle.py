@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) stating independently what some jobs return.
+
+Each ``touchline/plans/sql/{job}.sql`` file is one self-contained query over
+the raw tables, registered as views under their table names."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    folder = resources.files("touchline.plans") / "sql"
+    out = {}
+    for f in sorted(folder.iterdir(), key=lambda p: p.name):
+        if f.name.endswith(".sql"):
+            out[f.name[: -len(".sql")]] = f.read_text(encoding="utf-8")
+    return out
