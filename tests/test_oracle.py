@@ -1,0 +1,48 @@
+"""Jobs against their reference SQL, run by DuckDB over the same raw tables."""
+
+import datetime as dt
+import math
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from touchline import jobs
+from touchline.plans.oracle import oracle_queries
+from touchline.sources.raw import TABLES
+
+ORACLES = oracle_queries()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, Decimal):
+        return v.normalize() if v == v else v
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0):
+        return v.date()
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+@pytest.fixture(scope="module")
+def duck(data_root):
+    def run(folder, sql):
+        con = duckdb.connect()
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        return con.execute(sql).fetchall()
+
+    return run
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_job_matches_reference_sql(spark, duck, data_root, name, sf):
+    folder = f"{data_root}/{sf}"
+    got = getattr(jobs, name)(spark, folder).collect()
+    want = duck(folder, ORACLES[name])
+    assert _rows(got) == _rows(want)

@@ -1,17 +1,21 @@
 """Reference SQL (DuckDB dialect) stating independently what some jobs return.
 
-Each ``touchline/plans/sql/{job}.sql`` file is one self-contained query over
-the raw tables, registered as views under their table names."""
+``touchline/plans/sql/_silver.sql`` cleans the raw tables (registered as views
+under their table names) into common table expressions; each other
+``{job}.sql`` file is the final SELECT of one job over them."""
 
 from __future__ import annotations
 
 from importlib import resources
 
+PRELUDE = "_silver.sql"
+
 
 def oracle_queries() -> dict[str, str]:
     folder = resources.files("touchline.plans") / "sql"
+    prelude = (folder / PRELUDE).read_text(encoding="utf-8")
     out = {}
     for f in sorted(folder.iterdir(), key=lambda p: p.name):
-        if f.name.endswith(".sql"):
-            out[f.name[: -len(".sql")]] = f.read_text(encoding="utf-8")
+        if f.name.endswith(".sql") and not f.name.startswith("_"):
+            out[f.name[: -len(".sql")]] = prelude + f.read_text(encoding="utf-8")
     return out

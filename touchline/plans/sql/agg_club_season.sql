@@ -1,0 +1 @@
+SELECT * FROM a_club_season

@@ -1,0 +1,3 @@
+SELECT event_type, band,
+  CAST(CASE WHEN (date_key // 100) % 100 >= 7 THEN date_key // 10000 ELSE date_key // 10000 - 1 END AS SMALLINT) AS season, count(*) AS events
+FROM g_fact_event WHERE NOT is_synthetic AND band IS NOT NULL GROUP BY ALL

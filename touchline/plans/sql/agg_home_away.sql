@@ -1,0 +1,2 @@
+SELECT competition_id, season, games, home_wins, draws, away_wins,
+  CAST(CASE WHEN (games) <> 0 THEN CAST(((2 * CAST(hg AS HUGEINT) * 1000 + (games)) // (2 * CAST(games AS HUGEINT))) AS DECIMAL(38,0)) / 1000 END AS DECIMAL(10,3)) AS avg_home_goals, CAST(CASE WHEN (games) <> 0 THEN CAST(((2 * CAST(ag AS HUGEINT) * 1000 + (games)) // (2 * CAST(games AS HUGEINT))) AS DECIMAL(38,0)) / 1000 END AS DECIMAL(10,3)) AS avg_away_goals FROM a_home_away

@@ -1,0 +1 @@
+SELECT * FROM a_player_season

@@ -1,0 +1,3 @@
+SELECT referee, season, games, yellows, reds, minutes,
+  CAST(CASE WHEN (minutes) <> 0 THEN CAST(((2 * CAST((yellows + reds) * 90 AS HUGEINT) * 10000 + (minutes)) // (2 * CAST(minutes AS HUGEINT))) AS DECIMAL(38,0)) / 10000 END AS DECIMAL(38,4)) AS cards_per_90,
+  CAST(CASE WHEN (games) <> 0 THEN CAST(((2 * CAST(yellows + reds AS HUGEINT) * 1000 + (games)) // (2 * CAST(games AS HUGEINT))) AS DECIMAL(38,0)) / 1000 END AS DECIMAL(38,3)) AS cards_per_game FROM a_referee

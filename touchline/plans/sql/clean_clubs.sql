@@ -1,0 +1 @@
+SELECT club_id, name, domestic_competition_id, stadium_name, squad_size, average_age FROM s_clubs

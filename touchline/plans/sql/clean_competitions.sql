@@ -1,0 +1 @@
+SELECT competition_id, name, type, country_name, confederation FROM s_competitions

@@ -1,0 +1 @@
+SELECT * FROM s_games

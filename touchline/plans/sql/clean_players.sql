@@ -1,0 +1 @@
+SELECT player_id, name, position, sub_position, date_of_birth, country_of_citizenship, foot, height_in_cm, current_club_id, market_value_in_eur FROM s_players

@@ -1,0 +1 @@
+SELECT club_id, season, games, goals_for, goals_against, points FROM a_club_points

@@ -1,0 +1,3 @@
+SELECT min(d) AS min_date, max(d) AS max_date FROM (
+  SELECT game_date AS d FROM s_games UNION ALL SELECT game_date FROM s_appearances
+  UNION ALL SELECT game_date FROM s_game_events UNION ALL SELECT valuation_date FROM s_player_valuations)

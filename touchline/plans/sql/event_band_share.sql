@@ -1,0 +1,5 @@
+SELECT competition_id, season, event_type, band, events,
+  CAST(CASE WHEN (sum(events) OVER (PARTITION BY competition_id, season, event_type)) <> 0 THEN CAST(((2 * CAST(events * 100 AS HUGEINT) * 100 + (sum(events) OVER (PARTITION BY competition_id, season, event_type))) // (2 * CAST(sum(events) OVER (PARTITION BY competition_id, season, event_type) AS HUGEINT))) AS DECIMAL(38,0)) / 100 END AS DECIMAL(5,2)) AS share_pct FROM (
+  SELECT competition_id, CAST(CASE WHEN (date_key // 100) % 100 >= 7 THEN date_key // 10000 ELSE date_key // 10000 - 1 END AS SMALLINT) AS season,
+         event_type, band, count(*) AS events
+  FROM g_fact_event WHERE NOT is_synthetic AND band IS NOT NULL GROUP BY ALL)

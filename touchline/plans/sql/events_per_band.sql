@@ -1,0 +1 @@
+SELECT band, count(*) AS events FROM g_fact_event GROUP BY band ORDER BY band NULLS LAST

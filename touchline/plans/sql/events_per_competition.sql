@@ -1,0 +1,3 @@
+SELECT CAST(row_number() OVER (ORDER BY events DESC, name) AS INTEGER) AS position, name, events FROM (
+  SELECT c.name, count(*) AS events FROM g_fact_event e JOIN s_competitions c ON c.competition_id = e.competition_id GROUP BY c.name)
+ORDER BY events DESC, name LIMIT 20

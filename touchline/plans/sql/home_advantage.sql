@@ -1,0 +1,2 @@
+SELECT competition_id, season, games, CAST(CASE WHEN (games) <> 0 THEN CAST(((2 * CAST(home_wins * 100 AS HUGEINT) * 100 + (games)) // (2 * CAST(games AS HUGEINT))) AS DECIMAL(38,0)) / 100 END AS DECIMAL(5,2)) AS home_win_pct,
+  CAST(CASE WHEN (games) <> 0 THEN CAST(((2 * CAST(draws * 100 AS HUGEINT) * 100 + (games)) // (2 * CAST(games AS HUGEINT))) AS DECIMAL(38,0)) / 100 END AS DECIMAL(5,2)) AS draw_pct, CAST(CASE WHEN (games) <> 0 THEN CAST(((2 * CAST(away_wins * 100 AS HUGEINT) * 100 + (games)) // (2 * CAST(games AS HUGEINT))) AS DECIMAL(38,0)) / 100 END AS DECIMAL(5,2)) AS away_win_pct FROM a_home_away

@@ -1,0 +1,2 @@
+SELECT CAST(row_number() OVER (ORDER BY points DESC, club_id) AS INTEGER) AS position, club_id, points
+FROM a_club_season WHERE season = (SELECT max(season) FROM a_club_season) ORDER BY points DESC, club_id LIMIT 20

@@ -1,0 +1,4 @@
+SELECT * FROM (
+  SELECT metric, competition_id, season, player_id, value, CAST(rank() OVER (PARTITION BY metric, competition_id, season ORDER BY value DESC) AS INTEGER) AS rank
+  FROM (SELECT 'goals' AS metric, competition_id, season, player_id, goals AS value FROM a_player_season
+        UNION ALL SELECT 'assists', competition_id, season, player_id, assists FROM a_player_season)) WHERE rank <= 10

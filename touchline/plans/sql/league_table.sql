@@ -1,0 +1,6 @@
+SELECT s.club_id, s.season, s.games, coalesce(p.wins, 0) AS wins, coalesce(p.draws, 0) AS draws, coalesce(p.losses, 0) AS losses,
+  s.goals_for, s.goals_against, s.goals_for - s.goals_against AS goal_diff, s.points, s.squad_value,
+  CASE WHEN s.squad_value IS NOT NULL THEN v.valued_players END AS valued_players,
+  CASE WHEN s.squad_value IS NOT NULL THEN CAST(CASE WHEN (v.valued_players * 100) <> 0 THEN CAST(((2 * CAST(CAST(s.squad_value * 100 AS HUGEINT) AS HUGEINT) * 100 + (v.valued_players * 100)) // (2 * CAST(v.valued_players * 100 AS HUGEINT))) AS DECIMAL(38,0)) / 100 END AS DECIMAL(24,2)) END AS avg_player_value
+FROM a_club_season s JOIN a_club_points p ON p.club_id = s.club_id AND p.season = s.season
+LEFT JOIN a_squad_value v ON v.club_id = s.club_id AND v.season = s.season

@@ -1,0 +1,4 @@
+SELECT player_id, competition_id, season, minutes, goals,
+  CASE WHEN minutes = 0 THEN 0.0 ELSE goals * 90.0 / minutes END AS goals_per_90,
+  CASE WHEN minutes = 0 THEN 0.0 ELSE (yellows + reds) * 90.0 / minutes END AS cards_per_90
+FROM a_player_season WHERE minutes > 900

@@ -1,0 +1,6 @@
+SELECT player_id, season, games, goals, assists, minutes,
+  CAST(lag(season) OVER w AS SMALLINT) AS prev_season, lag(goals) OVER w AS prev_goals, goals - lag(goals) OVER w AS goals_change FROM (
+  SELECT player_id, CAST(CASE WHEN (date_key // 100) % 100 >= 7 THEN date_key // 10000 ELSE date_key // 10000 - 1 END AS SMALLINT) AS season,
+         count(*) AS games, CAST(sum(goals) AS BIGINT) AS goals, CAST(sum(assists) AS BIGINT) AS assists, CAST(sum(minutes_played) AS BIGINT) AS minutes
+  FROM g_fact_performance WHERE NOT is_synthetic GROUP BY ALL)
+WINDOW w AS (PARTITION BY player_id ORDER BY season)

@@ -1,0 +1,6 @@
+SELECT p.position, p.sub_position, count(*) AS appearances, count(DISTINCT f.player_id) AS players,
+  CAST(sum(f.goals) AS BIGINT) AS goals, CAST(sum(f.assists) AS BIGINT) AS assists, CAST(sum(f.minutes_played) AS BIGINT) AS minutes,
+  CAST(sum(f.yellow_cards) AS BIGINT) AS yellows, CAST(sum(f.red_cards) AS BIGINT) AS reds,
+  CASE WHEN sum(f.minutes_played) = 0 THEN NULL ELSE sum(f.goals) * 90.0 / sum(f.minutes_played) END AS goals_per_90
+FROM g_fact_performance f JOIN s_players p ON p.player_id = f.player_id WHERE NOT f.is_synthetic
+GROUP BY ROLLUP (p.position, p.sub_position)

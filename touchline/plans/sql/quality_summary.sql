@@ -1,0 +1,17 @@
+SELECT table_name, rule_id, rows_affected FROM (
+  SELECT table_name, 'E05' AS rule_id, CAST(count(*) FILTER (WHERE _rule IS NULL) - count(DISTINCT k) FILTER (WHERE _rule IS NULL) AS BIGINT) AS rows_affected FROM (
+    SELECT 'competitions' AS table_name, _rule, competition_id AS k FROM st_competitions
+    UNION ALL SELECT 'clubs', _rule, CAST(club_id AS VARCHAR) FROM st_clubs
+    UNION ALL SELECT 'players', _rule, CAST(player_id AS VARCHAR) FROM st_players
+    UNION ALL SELECT 'games', _rule, CAST(game_id AS VARCHAR) FROM st_games
+    UNION ALL SELECT 'appearances', _rule, appearance_id FROM st_appearances
+    UNION ALL SELECT 'game_events', _rule, game_event_id FROM st_game_events
+    UNION ALL SELECT 'player_valuations', _rule, CAST(player_id AS VARCHAR) || '|' || CAST(valuation_date AS VARCHAR) FROM st_player_valuations) GROUP BY table_name
+  UNION ALL
+  SELECT table_name, r.rule_id, CAST(sum(CASE WHEN r.rule_id = 'E09' THEN _bad ELSE _nulled END) AS BIGINT) FROM (
+    SELECT 'competitions' AS table_name, _bad, _nulled FROM st_competitions
+    UNION ALL SELECT 'clubs', _bad, _nulled FROM st_clubs UNION ALL SELECT 'players', _bad, _nulled FROM st_players
+    UNION ALL SELECT 'games', _bad, _nulled FROM st_games UNION ALL SELECT 'appearances', _bad, _nulled FROM st_appearances
+    UNION ALL SELECT 'game_events', _bad, _nulled FROM st_game_events
+    UNION ALL SELECT 'player_valuations', _bad, _nulled FROM st_player_valuations) s, (VALUES ('E09'), ('E07')) r(rule_id)
+  GROUP BY table_name, r.rule_id) WHERE rows_affected <> 0

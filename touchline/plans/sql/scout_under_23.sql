@@ -1,0 +1,7 @@
+SELECT p.player_id, CAST(2025 - year(p.date_of_birth) AS INTEGER) AS age, m.minutes, m.goals,
+  m.goals * 90.0 / m.minutes AS goals_per_90, v.market_value_eur FROM s_players p
+JOIN (SELECT player_id, CAST(sum(minutes_played) AS BIGINT) AS minutes, CAST(sum(goals) AS BIGINT) AS goals FROM g_fact_performance
+      WHERE NOT is_synthetic AND date_key <= 20250630 GROUP BY player_id HAVING sum(minutes_played) > 900) m ON m.player_id = p.player_id
+LEFT JOIN (SELECT player_id, arg_max(market_value_eur, date_key) AS market_value_eur FROM g_fact_valuation
+           WHERE NOT is_synthetic AND date_key <= 20250630 AND market_value_eur IS NOT NULL GROUP BY player_id) v ON v.player_id = p.player_id
+WHERE p.date_of_birth IS NOT NULL AND 2025 - year(p.date_of_birth) < 23

@@ -1,0 +1 @@
+SELECT club_id, season, squad_value FROM a_squad_value

@@ -1,0 +1,4 @@
+SELECT CAST(row_number() OVER (ORDER BY rate_sum DESC NULLS LAST, referee) AS INTEGER) AS position, referee, rate_sum FROM (
+  SELECT referee, CAST(sum(cards_per_90) AS DECIMAL(38,4)) AS rate_sum FROM (
+    SELECT referee, CAST(CASE WHEN (minutes) <> 0 THEN CAST(((2 * CAST((yellows + reds) * 90 AS HUGEINT) * 10000 + (minutes)) // (2 * CAST(minutes AS HUGEINT))) AS DECIMAL(38,0)) / 10000 END AS DECIMAL(38,4)) AS cards_per_90 FROM a_referee) GROUP BY referee)
+ORDER BY rate_sum DESC NULLS LAST, referee LIMIT 20

@@ -1,0 +1,2 @@
+SELECT CAST(row_number() OVER (ORDER BY goals DESC, player_id, competition_id, season) AS INTEGER) AS position,
+  player_id, competition_id, season, goals FROM a_player_season ORDER BY goals DESC, player_id, competition_id, season LIMIT 20
