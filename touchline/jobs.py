@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +44,20 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, f"{shared_folder(spark)}/touchline-warehouse-{uuid.uuid4().hex}")
 
 
+def _reused(df: DataFrame) -> DataFrame:
+    """A cleaned table read by several children and gold builders: kept after
+    its first computation (memory, spilling to disk), recomputed from lineage
+    if an executor is lost."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Pipeline:
     """Lazy silver, gold and aggregate plans over one folder of raw tables."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.raw = read_raw_tables(spark, folder)
-        self.silver_build = build_silver(self.raw, materialize=materialize)
+        self.silver_build = build_silver(self.raw, materialize=_reused)
         self.silver = self.silver_build.clean
         self.gold = G.build_gold(self.silver)
         self.aggregates = A.build_aggregates(self.gold)
@@ -60,7 +68,7 @@ def _pipeline(spark: SparkSession, folder: str) -> Pipeline:
 
 
 def _silver_only(spark: SparkSession, folder: str):
-    return build_silver(read_raw_tables(spark, folder), materialize=materialize)
+    return build_silver(read_raw_tables(spark, folder), materialize=_reused)
 
 
 # -- silver ---------------------------------------------------------------------

@@ -112,13 +112,8 @@ def rollback_synthetic(wh: Warehouse, ctx: RunContext, refresh: bool = True) ->
             continue
         years = [r["year"] for r in stored.where(F.col("is_synthetic")).select("year").distinct().collect()]
         n = stored.where(F.col("is_synthetic")).count()
-        for y in sorted(years):
-            keep = stored.where((F.col("year") == y) & ~F.col("is_synthetic"))
-            keep = materialize(keep)
-            if keep.isEmpty():
-                wh.clear_partition(GOLD, fact, y, schema=stored.schema)
-            else:
-                wh.write(GOLD, fact, keep, part=y)
+        if years:
+            wh.write_years(GOLD, fact, stored.where(~F.col("is_synthetic")), years)
         removed.append((f"gold.{fact}", n))
     dim_game = wh.read(GOLD, "dim_game")
     n = 0 if dim_game is None else dim_game.where(F.col("is_synthetic")).count()

@@ -104,7 +104,8 @@ def silver_load(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext) -> Da
                 # Real loads overwrite every column, provenance included.
                 nxt = upsert(target.select(*entity.columns), clean, list(entity.keys))
             wh.write(SILVER, table, nxt.select(*entity.columns))
-            append_summaries(wh, quality_rows(stage_counts(table, staged)), SUMMARY_REASONS, ctx.run_id, ctx.now())
+            summary = wh.spark.createDataFrame([c], stage_counts(table, staged).schema)
+            append_summaries(wh, quality_rows(summary), SUMMARY_REASONS, ctx.run_id, ctx.now())
             counts.update(
                 read=c["rows_read"],
                 transformed=c["rows_read"] - c["rows_rejected"],
@@ -188,15 +189,14 @@ def _merge_fact(wh: Warehouse, table: str, built: DataFrame, ctx: RunContext, ba
             changed = changed.unionByName(stale_years)
     years = sorted(r["year"] for r in changed.distinct().collect() if r["year"] is not None)
     rows = state.drop(ACTION).select(*schema_cols, "year")
-    for y in years:
-        part = rows.where(F.col("year") == y)
-        if part.isEmpty():
-            wh.clear_partition(GOLD, table, y, schema=rows.schema)
-        else:
-            wh.write(GOLD, table, part, part=y)
+
+    def committed(y: int) -> None:
         batches.append(y)
         if ctx.stop_after_fact_batches is not None and len(batches) >= ctx.stop_after_fact_batches:
             raise StopRequested(f"stopped after {len(batches)} yearly fact batches")
+
+    if years:
+        wh.write_years(GOLD, table, rows, years, after_commit=committed)
     return state.count()
 
 

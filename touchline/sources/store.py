@@ -11,7 +11,7 @@ Layout::
 
     root/_commits/                        commit log (append-only)
     root/{layer}/{table}/v={n}/           an unpartitioned table version
-    root/{layer}/{table}/year={y}/v={n}/  a version of one yearly partition
+    root/{layer}/{table}/v={n}/year={y}/  yearly partitions written by version n
     root/meta/{table}/                    append-only meta tables
 """
 
@@ -125,7 +125,7 @@ class Warehouse:
         and commit it.  Returns the version number."""
         version = self._next_version()
         base = self._table_dir(layer, name)
-        path = f"{base}/v={version}" if part is None else f"{base}/year={part}/v={version}"
+        path = f"{base}/v={version}" if part is None else f"{base}/v={version}/year={part}"
         data = df.drop("year") if part is not None and "year" in df.columns else df
         self._schemas[(layer, name)] = df.schema
         data.write.mode("errorifexists").parquet(path)
@@ -133,6 +133,27 @@ class Warehouse:
         self._log(layer, name, part, version, path, rows)
         return version
 
+    def write_years(self, layer: str, name: str, df: DataFrame, years: list[int], after_commit=None) -> int:
+        """Write the rows of ``years`` (column ``year``) in one job, then commit
+        each year on its own, in ascending order; a year without rows is
+        committed empty.  ``after_commit(year)`` runs after each commit.
+
+        A failure between commits leaves the earlier years committed and the
+        later ones as they were."""
+        version = self._next_version()
+        base = self._table_dir(layer, name)
+        folder = f"{base}/v={version}"
+        self._schemas[(layer, name)] = df.schema
+        wanted = df.where(F.col("year").isin(*years)) if years else df.limit(0)
+        wanted.repartition("year").write.mode("errorifexists").partitionBy("year").parquet(folder)
+        written = {r["year"] for r in self.spark.read.parquet(folder).select("year").distinct().collect()} if years else set()
+        for y in sorted(years):
+            path = f"{folder}/year={y}" if y in written else None
+            self._log(layer, name, y, version, path, None)
+            if after_commit is not None:
+                after_commit(y)
+        return version
+
     def clear_partition(self, layer: str, name: str, part: int, schema=None) -> int:
         """Commit an empty partition (a year whose rows were all removed)."""
         if schema is not None:
