@@ -121,3 +121,14 @@ def test_league_leaders_ties_share_rank(spark):
     rows = {(r["metric"], r["player_id"]): r["rank"] for r in D.league_leaders(aps, n=2).collect()}
     assert rows[("goals", 1)] == rows[("goals", 2)] == 1 and ("goals", 3) not in rows
     assert rows[("assists", 3)] == rows[("assists", 4)] == 1 and ("assists", 2) not in rows
+
+
+def test_served_event_counts_equal_counts_over_the_fact(spark):
+    from touchline.plans import serving as Q
+
+    silver, gold = _gold(spark)
+    fe = gold["fact_event"]
+    counts = Q.event_counts(fe)
+    assert sorted(Q.events_per_band_from_counts(counts).collect()) == sorted(Q.events_per_band(fe).collect())
+    dc = gold["dim_competition"]
+    assert Q.events_per_competition_from_counts(counts, dc).collect() == Q.events_per_competition(fe, dc).collect()

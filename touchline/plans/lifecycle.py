@@ -206,23 +206,48 @@ def validate_warehouse(wh: Warehouse, targets: X.Targets | None = None) -> tuple
     checks = run_checks(silver, gold, span)
     rows.extend((r["check_name"], r["failures"]) for r in checks.collect())
     report = spark.createDataFrame([(n, int(f), int(f) == 0) for n, f in rows], "check_name string, failures long, passed boolean")
-    latencies = time_serving_queries(gold, aggs)
+    latencies = time_serving_queries(serving_tables(wh, cache=False))
     footprint = warehouse_footprint(wh)
     return report, latencies, footprint
 
 
-def time_serving_queries(gold: dict[str, DataFrame], aggs: dict[str, DataFrame]) -> dict[str, float]:
-    """Wall-clock seconds of each serving query, including the fetch."""
-    queries = {
-        "top_scorers": lambda: serving.top_scorers(aggs["agg_player_season"]),
-        "latest_standings": lambda: serving.latest_standings(aggs["agg_club_season"]),
-        "events_per_band": lambda: serving.events_per_band(gold["fact_event"]),
-        "strictest_referees": lambda: serving.strictest_referees(aggs["agg_referee_discipline"]),
-        "home_away_page": lambda: serving.home_away_page(aggs["agg_home_away"]),
-        "events_per_competition": lambda: serving.events_per_competition(gold["fact_event"], gold["dim_competition"]),
+def serving_tables(wh: Warehouse, cache: bool = True) -> dict[str, DataFrame]:
+    """The stored tables the serving queries read.  Tables whose size is
+    bounded by the grain of clubs, referees, competitions and seasons are
+    cached for repeated dashboard reads; the player-season aggregate and the
+    facts are not."""
+    from touchline.plans.warehouse import SERVING_EVENT_COUNTS
+
+    aggs = aggregate_tables(wh)
+    t = {
+        "agg_player_season": aggs["agg_player_season"],
+        "agg_club_season": aggs["agg_club_season"],
+        "agg_referee_discipline": aggs["agg_referee_discipline"],
+        "agg_home_away": aggs["agg_home_away"],
+        "event_counts": wh.read(GOLD, SERVING_EVENT_COUNTS),
+        "dim_competition": wh.read(GOLD, "dim_competition").drop("competition_key"),
     }
+    if cache:
+        for name in ["agg_club_season", "agg_referee_discipline", "agg_home_away", "event_counts", "dim_competition"]:
+            t[name] = t[name].cache()
+    return t
+
+
+def serving_queries(t: dict[str, DataFrame]) -> dict[str, object]:
+    return {
+        "top_scorers": lambda: serving.top_scorers(t["agg_player_season"]),
+        "latest_standings": lambda: serving.latest_standings(t["agg_club_season"]),
+        "events_per_band": lambda: serving.events_per_band_from_counts(t["event_counts"]),
+        "strictest_referees": lambda: serving.strictest_referees(t["agg_referee_discipline"]),
+        "home_away_page": lambda: serving.home_away_page(t["agg_home_away"]),
+        "events_per_competition": lambda: serving.events_per_competition_from_counts(t["event_counts"], t["dim_competition"]),
+    }
+
+
+def time_serving_queries(t: dict[str, DataFrame]) -> dict[str, float]:
+    """Wall-clock seconds of each serving query, including the fetch."""
     out = {}
-    for name, q in queries.items():
+    for name, q in serving_queries(t).items():
         t0 = time.perf_counter()
         q().collect()
         out[name] = time.perf_counter() - t0

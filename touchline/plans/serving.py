@@ -67,3 +67,24 @@ def events_per_competition(fact_event: DataFrame, dim_competition: DataFrame, n:
     order = [F.col("events").desc(), F.col("name").asc()]
     top = by_name.orderBy(*order).limit(n)
     return _positions(top, order, ["name", "events"]).orderBy("position")
+
+
+def event_counts(fact_event: DataFrame) -> DataFrame:
+    """Events per competition, band and provenance: a bounded pre-aggregate
+    (competitions x 8 bands x 2) from which the band and competition counts
+    are served without scanning the event fact."""
+    return fact_event.groupBy("competition_id", "band", "is_synthetic").agg(F.count(F.lit(1)).cast("long").alias("events"))
+
+
+def events_per_band_from_counts(counts: DataFrame, real_only: bool = False) -> DataFrame:
+    c = counts.where(~F.col("is_synthetic")) if real_only else counts
+    return c.groupBy("band").agg(F.sum("events").cast("long").alias("events")).orderBy(F.col("band").asc_nulls_last())
+
+
+def events_per_competition_from_counts(counts: DataFrame, dim_competition: DataFrame, n: int = 20) -> DataFrame:
+    per_comp = counts.groupBy("competition_id").agg(F.sum("events").alias("__n"))
+    named = per_comp.join(F.broadcast(dim_competition.select("competition_id", "name")), "competition_id", "inner")
+    by_name = named.groupBy("name").agg(F.sum("__n").cast("long").alias("events"))
+    order = [F.col("events").desc(), F.col("name").asc()]
+    top = by_name.orderBy(*order).limit(n)
+    return _positions(top, order, ["name", "events"]).orderBy("position")

@@ -20,6 +20,7 @@ from touchline.operators.keys import dense_number
 from touchline.operators.merge import ACTION, INSERT, KEPT, UNCHANGED, UPDATE, insert_missing, upsert, upsert_changed
 from touchline.plans import gold as G
 from touchline.plans.aggregates import GRAINS, build_aggregates
+from touchline.plans.serving import event_counts
 from touchline.plans.audit import Audit, append_rejects, append_summaries, audit_records
 from touchline.plans.silver import ENTITIES, ORDER, SUMMARY_REASONS, clean_from_staged, quality_rows, rejects_from_staged, stage, stage_counts
 from touchline.sources.store import COMMIT_COL, Warehouse
@@ -35,6 +36,7 @@ GOLD_COUNTS_SCHEMA = "table_name string, rows_read long, rows long"
 DIMENSION_ORDER = ["dim_competition", "dim_club", "dim_player", "dim_referee", "dim_event_type", "dim_game"]
 FACT_ORDER = ["fact_event", "fact_performance", "fact_valuation"]
 INSERT_ONLY = {"dim_referee", "dim_event_type"}
+SERVING_EVENT_COUNTS = "serving_event_counts"
 
 # Silver table each gold table is built from.
 GOLD_SOURCE = {
@@ -283,6 +285,11 @@ def refresh_aggregates(wh: Warehouse, ctx: RunContext) -> DataFrame:
             n = fresh.count()
             counts.update(read=n, transformed=n, discarded=0, inserted=n)
             out.append((name, n))
+    # Serving pre-aggregate of the event fact, replaced with the aggregates.
+    counts = materialize(event_counts(gold["fact_event"]))
+    if duplicate_keys(counts, ["competition_id", "band", "is_synthetic"], "event_counts").first()["failures"]:
+        raise GrainViolation("event_counts: grain keys occur more than once")
+    wh.write(GOLD, SERVING_EVENT_COUNTS, counts)
     return wh.spark.createDataFrame(out, "aggregate string, rows long")
 
 
