@@ -1,0 +1,31 @@
+, p_templates AS (
+  SELECT CAST(row_number() OVER (ORDER BY g.game_id) AS INTEGER) AS rank, g.game_id, e.events
+  FROM s_games g
+  JOIN (SELECT game_id, count(*) AS events FROM s_game_events WHERE origin = 'real' GROUP BY game_id) e ON e.game_id = g.game_id
+  WHERE g.origin = 'real'),
+p_counts AS (
+  SELECT (SELECT count(*) FROM s_competitions) + (SELECT count(*) FROM s_clubs) + (SELECT count(*) FROM s_players)
+         + (SELECT count(*) FROM s_games WHERE origin = 'real') + (SELECT count(*) FROM s_appearances WHERE origin = 'real')
+         + (SELECT count(*) FROM s_game_events WHERE origin = 'real')
+         + (SELECT count(*) FROM s_player_valuations WHERE origin = 'real') AS r,
+         (SELECT count(*) FROM s_appearances WHERE origin = 'real') AS a,
+         (SELECT count(*) FROM s_player_valuations WHERE origin = 'real') AS v,
+         (SELECT count(*) FROM p_templates) AS n,
+         (SELECT coalesce(sum(events), 0) FROM p_templates) AS e),
+p_plan AS (
+  SELECT 3 * r AS target_total, r AS total_real, greatest(0, 3 * r - r) AS gap,
+         greatest(0, a + a // 20 - a) AS need_app, greatest(0, 2 * v - v) AS need_val, n, e
+  FROM p_counts),
+p_rest AS (SELECT *, greatest(0, gap - need_app - need_val) AS rest FROM p_plan),
+p_passes AS (SELECT *, CASE WHEN n + e > 0 THEN rest // (n + e) ELSE 0 END AS passes FROM p_rest),
+p_remainder AS (SELECT *, rest - passes * (n + e) AS remainder FROM p_passes),
+p_cum AS (SELECT rank, events, sum(events + 1) OVER (ORDER BY rank) AS cum FROM p_templates),
+p_prefix AS (
+  SELECT p.*, coalesce((SELECT min(c.rank) FROM p_cum c WHERE p.remainder > 0 AND c.cum >= p.remainder), 0) AS prefix_games
+  FROM p_remainder p),
+p_final AS (
+  SELECT p.*, (SELECT coalesce(sum(t.events), 0) FROM p_templates t WHERE t.rank <= p.prefix_games) AS prefix_events
+  FROM p_prefix p)
+SELECT target_total, total_real, gap, need_app, need_val, rest, passes, prefix_games, prefix_events,
+       passes * n + prefix_games AS syn_games, passes * e + prefix_events AS syn_events
+FROM p_final

@@ -1,0 +1,4 @@
+SELECT CAST(row_number() OVER (ORDER BY g.game_id) AS INTEGER) AS rank, g.game_id, e.events
+FROM s_games g
+JOIN (SELECT game_id, count(*) AS events FROM s_game_events WHERE origin = 'real' GROUP BY game_id) e ON e.game_id = g.game_id
+WHERE g.origin = 'real'

@@ -1,0 +1,21 @@
+, k_games AS (
+  SELECT g.season, c.confederation, g.competition_id, count(*) AS games,
+         CAST(sum(g.home_goals + g.away_goals) AS BIGINT) AS goals,
+         GROUPING(g.season, c.confederation, g.competition_id) AS lvl
+  FROM g_dim_game g JOIN s_competitions c ON c.competition_id = g.competition_id
+  WHERE NOT g.is_synthetic
+  GROUP BY ROLLUP (g.season, c.confederation, g.competition_id)),
+k_values AS (
+  SELECT v.season, c.confederation, cl.domestic_competition_id AS competition_id,
+         CAST(sum(v.squad_value) AS DECIMAL(24,2)) AS market_value,
+         GROUPING(v.season, c.confederation, cl.domestic_competition_id) AS lvl
+  FROM a_squad_value v JOIN s_clubs cl ON cl.club_id = v.club_id
+       JOIN s_competitions c ON c.competition_id = cl.domestic_competition_id
+  GROUP BY ROLLUP (v.season, c.confederation, cl.domestic_competition_id))
+SELECT k.confederation, k.competition_id, CAST(k.season AS SMALLINT) AS season, k.games, k.goals,
+       CAST(CASE WHEN k.games <> 0 THEN CAST(((2 * CAST(k.goals AS HUGEINT) * 1000 + k.games) // (2 * CAST(k.games AS HUGEINT))) AS DECIMAL(38,0)) / 1000 END AS DECIMAL(10,3)) AS goals_per_game,
+       v.market_value
+FROM k_games k
+LEFT JOIN k_values v ON v.lvl = k.lvl AND v.season IS NOT DISTINCT FROM k.season
+     AND v.confederation IS NOT DISTINCT FROM k.confederation AND v.competition_id IS NOT DISTINCT FROM k.competition_id
+WHERE k.lvl < 7
