@@ -64,7 +64,9 @@ def lookup(
     carry = carry or {}
     probe_col = f"{found_as}__probe"
     key_type = parent.schema[parent_key].dataType
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt))
+    # Any stable per-row value spreads the keyless rows; the row id is cheapest.
+    spread_on = [F.col(ROW_ID)] if ROW_ID in df.columns else [F.col(c) for c in df.columns]
+    spread = F.pmod(F.xxhash64(*spread_on), F.lit(salt))
     if isinstance(key_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         # Integral keys: probe as bigint; the salt values lie below any int.
         impossible = F.lit(-(2**40)) - spread

@@ -1,0 +1,11 @@
+, v_tables AS (
+  SELECT 'competitions' AS table_name, count(*) AS real, 0 AS synthetic, count(*) AS total FROM s_competitions
+  UNION ALL SELECT 'clubs', count(*), 0, count(*) FROM s_clubs
+  UNION ALL SELECT 'players', count(*), 0, count(*) FROM s_players
+  UNION ALL SELECT 'games', count(*) FILTER (WHERE origin = 'real'), count(*) FILTER (WHERE origin = 'sintetico'), count(*) FROM s_games
+  UNION ALL SELECT 'appearances', count(*) FILTER (WHERE origin = 'real'), count(*) FILTER (WHERE origin = 'sintetico'), count(*) FROM s_appearances
+  UNION ALL SELECT 'game_events', count(*) FILTER (WHERE origin = 'real'), count(*) FILTER (WHERE origin = 'sintetico'), count(*) FROM s_game_events
+  UNION ALL SELECT 'player_valuations', count(*) FILTER (WHERE origin = 'real'), count(*) FILTER (WHERE origin = 'sintetico'), count(*) FROM s_player_valuations)
+SELECT table_name, real, synthetic, total, CAST(NULL AS BOOLEAN) AS met FROM v_tables
+UNION ALL
+SELECT 'TOTAL', sum(real), sum(synthetic), sum(total), sum(total) >= 3 * sum(real) FROM v_tables
