@@ -1,0 +1,4 @@
+SELECT 'nulls silver.games.game_date' AS check_name, count(*) FILTER (WHERE game_date IS NULL) AS failures FROM s_games
+UNION ALL SELECT 'nulls silver.appearances.game_date', count(*) FILTER (WHERE game_date IS NULL) FROM s_appearances
+UNION ALL SELECT 'nulls silver.game_events.game_date', count(*) FILTER (WHERE game_date IS NULL) FROM s_game_events
+UNION ALL SELECT 'nulls silver.player_valuations.valuation_date', count(*) FILTER (WHERE valuation_date IS NULL) FROM s_player_valuations

@@ -1,0 +1,4 @@
+SELECT 'range silver.game_events.minute' AS check_name, count(*) FILTER (WHERE minute < 0 OR minute > 130) AS failures FROM s_game_events
+UNION ALL SELECT 'range silver.appearances.minutes_played', count(*) FILTER (WHERE minutes_played < 0 OR minutes_played > 130) FROM s_appearances
+UNION ALL SELECT 'range silver.appearances.metrics', count(*) FILTER (WHERE goals < 0 OR assists < 0 OR yellow_cards < 0 OR red_cards < 0) FROM s_appearances
+UNION ALL SELECT 'range gold.fact_event.band', count(*) FILTER (WHERE band < 0 OR band > 6) FROM g_fact_event
