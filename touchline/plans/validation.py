@@ -127,7 +127,7 @@ def run_checks(silver: dict[str, DataFrame], gold: dict[str, DataFrame], years:
             check_partition_coverage(gold["fact_event"], years),
         ]
     )
-    # 39 rows: collecting them to order and judge the gate is bounded.
+    # 39 rows: collecting them to order them and decide the gate is bounded.
     rows = sorted(checks.collect(), key=lambda r: r["check_name"])
     passed = all(r["failures"] == 0 for r in rows)
     spark = checks.sparkSession
