@@ -11,16 +11,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.calendar import year_of_key
 from touchline.functions.hashing import md5_prefix_uint32, row_text
-from touchline.operators.checks import CHECK_SCHEMA, duplicate_keys, orphans, outside, row_checks, union_checks
+from touchline.operators.checks import duplicate_keys, orphans, outside, row_checks, union_checks
 from touchline.plans.silver import ENTITIES, ORDER, REAL, SYNTHETIC
 
 PROVENANCE_TABLES = ["games", "appearances", "game_events", "player_valuations"]
 
 
-def _s(name: str) -> str:
-    return f"silver.{name}"
-
-
 def check_orphans(silver: dict[str, DataFrame], gold: dict[str, DataFrame]) -> DataFrame:
     """19 foreign-key checks: 12 silver and 7 gold relations."""
     s, g = silver, gold
