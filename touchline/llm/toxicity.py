@@ -26,7 +26,7 @@ STEMS = (4, 5, 6)
 MOST_EXAMPLES = 20_000
 MOST_TERMS = 4_096
 NEIGHBOURS = 11
-BLOCK = 128
+BLOCK = 1024
 #: Weight of the examples' overall rate beside the neighbours' votes.
 PRIOR_WEIGHT = 1.0
 
@@ -110,8 +110,9 @@ class NeighbourIndex:
 
 
 def _telling_terms(examples: DataFrame, positives: int, total: int) -> list:
-    """Terms found in positive examples more often than chance allows for one of
-    so many terms (log-likelihood ratio), strongest first."""
+    """Terms that speak for the label, strongest first: most examples with the term
+    are positive, and more of them than chance allows for one of so many terms
+    (log-likelihood ratio)."""
 
     def compute(part: pa.RecordBatch) -> list:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
@@ -127,7 +128,7 @@ def _telling_terms(examples: DataFrame, positives: int, total: int) -> list:
     part = lambda n, p: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (both * p))).otherwise(0.0)
     ratio = 2 * (part("n1", share) + part("n0", 1 - share))
     least = 2 * math.log(max(counted.count(), 1) / 0.05)
-    return counted.where((F.col("n1") > both * share) & (ratio >= least)).orderBy(ratio.desc(), "term").limit(MOST_TERMS).collect()
+    return counted.where((F.col("n1") > both * max(share, 0.5)) & (ratio >= least)).orderBy(ratio.desc(), "term").limit(MOST_TERMS).collect()
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_examples: int = MOST_EXAMPLES) -> NeighbourIndex:
