@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, repetition, simhash, toxicity
+from touchline.llm import bpe, contamination, lines, passages, repetition, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,30 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition figures of every document and whether the quality rules keep it."""
     return repetition.repetition_quality(table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines removed from every document as parts of repeated passages."""
+    kept = lines.dedup_lines(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and its items."""
+    found = contamination.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    hit = F.flatten(F.transform("exact", lambda m: F.sequence(m["start"], m["start"] + m["size"] - 1)))
+    items = F.array_sort(F.array_distinct(F.flatten(F.transform("exact", lambda m: m["items"]))))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(F.array_distinct(hit)).cast("bigint").alias("n_hit"),
+        F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("exact") > 0).alias("contaminated"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document as parts of passages that occur earlier."""
+    kept = passages.dedup_passages(table(spark, folder, "documents"), length=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
