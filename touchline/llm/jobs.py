@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, contamination, lines, passages, repetition, simhash, toxicity
+from touchline.llm import bpe, contamination, lines, passages, repetition, simhash, substrings, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from every document as parts of passages that occur earlier."""
     kept = passages.dedup_passages(table(spark, folder, "documents"), length=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document as parts of strings that occur again anywhere."""
+    kept = substrings.dedup_substrings(table(spark, folder, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
