@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, contamination, lines, passages, repetition, simhash, substrings, toxicity
+from touchline.llm import bpe, contamination, lines, pages, passages, repetition, simhash, substrings, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def repetition_figures(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines removed from every document as parts of repeated passages."""
     kept = lines.dedup_lines(table(spark, folder, "documents"))
-    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("row.doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +87,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from every document as parts of strings that occur again anywhere."""
     kept = substrings.dedup_substrings(table(spark, folder, "documents"), length=400)
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))

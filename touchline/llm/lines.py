@@ -39,9 +39,20 @@ def repeated_spans(spread: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
+def _kept_lines(lines: Column, spans: Column) -> Column:
+    """The lines outside the spans, in order."""
+
+    def between(i: Column) -> Column:
+        start = F.when(i == 0, 0).otherwise(F.get(spans, (i - 1).cast("int"))["end"])
+        end = F.when(i == F.size(spans), F.size(lines)).otherwise(F.get(spans, i.cast("int"))["start"])
+        return F.slice(lines, (start + 1).cast("int"), (end - start).cast("int"))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(spans)), between))
+
+
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, text, n_lines, n_removed) for every row, text without the lines that
-    lie in a repeated window.
+    """(row, text, n_lines, n_removed) for every row: the input row as a struct, and its
+    text without the lines that lie in a repeated window.
 
     A window is repeated if the same three lines also start earlier: in a row with
     a smaller id, or further up in the same text.  Windows of blank lines do not
@@ -50,21 +61,15 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     they are.  A NULL id comes first in order.  Rows that repeat an id must repeat
     its text as well; they lose the same lines, and none to each other.
     """
-    spread = id_and_text(docs, id_col, text_col).withColumn("lines", F.split("text", "\n", -1))
-    found = repeated_spans(spread).withColumnRenamed("doc_id", "at_id")
-    joined = spread.join(found, F.col("doc_id").eqNullSafe(F.col("at_id")), "left")
-    spans, lines = F.col("spans"), F.col("lines")
-
-    def between(i: Column) -> Column:
-        start = F.when(i == 0, 0).otherwise(F.get(spans, (i - 1).cast("int"))["end"])
-        end = F.when(i == F.size(spans), F.size(lines)).otherwise(F.get(spans, i.cast("int"))["start"])
-        return F.slice(lines, (start + 1).cast("int"), (end - start).cast("int"))
-
-    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size(spans)), between))
+    split = F.split("text", "\n", -1)
+    found = repeated_spans(id_and_text(docs, id_col, text_col).select("doc_id", split.alias("lines")))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    joined = rows.join(found.withColumnRenamed("doc_id", "at_id"), F.col("doc_id").eqNullSafe(F.col("at_id")), "left")
+    spans = F.col("spans")
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return joined.select(
-        "doc_id",
-        F.when(spans.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).cast("bigint").alias("n_lines"),
+        "row",
+        F.when(spans.isNull(), F.col("text")).otherwise(F.array_join(_kept_lines(split, spans), "\n")).alias("text"),
+        F.coalesce(F.size(split), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(removed, F.lit(0)).alias("n_removed"),
     )
