@@ -63,3 +63,18 @@ def test_land_raw_files_adds_lineage_and_reports_missing(spark, scratch_dir):
     assert [r["_row_id"] for r in landed] == [1, 2, 3]
     assert {r["_source_file"] for r in landed} == {"games.csv"} and len({r["_load_id"] for r in landed}) == 1
     assert landed[0]["_loaded_at"] == dt.datetime(2024, 5, 1, 10, 0, 0) and landed[0]["home_club_id"] is None
+
+
+def test_part_files_go_by_their_own_header_and_encoding(spark, scratch_dir):
+    import os
+
+    folder = f"{scratch_dir}/clubs.csv"
+    os.makedirs(folder)
+    _write(f"{folder}/part-0.csv", "club_id,name\n1,Ørsted\n")
+    _write(f"{folder}/part-1.csv", "name,club_id\nMálaga,2\nPlain,3,4\n", "latin-1")
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    landing.land_raw_files(wh, scratch_dir, "run-1", tables=["clubs"])
+    landed = wh.read("bronze", "clubs").orderBy("_row_id").collect()
+    assert [(r["club_id"], r["name"]) for r in landed] == [("1", "Ørsted"), ("2", "Málaga"), ("3", "Plain")]
+    assert len({r["_load_id"] for r in landed}) == 1
+    assert wh.read_appended("meta", "landed_records").first()["malformed"] == 1

@@ -83,3 +83,33 @@ def test_expand_then_rollback_restores_checksums_and_totals(spark, tiny, tmp_pat
     assert [r["check_name"] for r in report.collect() if not r["passed"]] == ["volume"]
     again = {r["table_name"]: r["removed"] for r in L.rollback_synthetic(wh, RunContext()).collect()}
     assert set(again.values()) == {0}
+
+
+@pytest.mark.parametrize("years", [None, [2020, 2021, None]])
+def test_a_write_that_fails_midway_can_be_repeated(spark, tmp_path, years):
+    """A made-up row makes the first attempt fail while it writes; a new session of the
+    warehouse then writes the same table."""
+    root = str(tmp_path)
+    good = spark.createDataFrame([(1, 2020), (2, 2021), (3, None)], "id int, year int")
+    bad = good.withColumn("id", F.when(F.col("id") == 3, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("int"))
+
+    def write(rows):
+        wh = Warehouse(spark, root)
+        wh.write("silver", "t", rows) if years is None else wh.write_years("gold", "t", rows, years)
+
+    with pytest.raises(Exception, match="stopped"):
+        write(bad)
+    write(good)
+    stored = Warehouse(spark, root).read("silver" if years is None else "gold", "t")
+    assert sorted(map(tuple, stored.select("id", "year").collect())) == [(1, 2020), (2, 2021), (3, None)]
+
+
+def test_a_defect_stops_the_load(loaded):
+    wh, _ = loaded
+    L.require_integrity(wh)
+    events = wh.read(GOLD, "fact_event")
+    undated = events.limit(1).withColumn("date_key", F.lit(None).cast(events.schema["date_key"].dataType)).withColumn("year", F.lit(None).cast("int"))
+    with pytest.raises(L.ValidationError, match="default partition rows: 1"):
+        planted = Warehouse(wh.spark, wh.root)
+        planted.write_years(GOLD, "fact_event", undated, [None])
+        L.require_integrity(planted)

@@ -79,7 +79,7 @@ def assign_surrogate_keys(
     Keys already assigned are kept; new business keys are numbered from the
     current maximum in business-key order.  Returns (business keys, key_col)
     for the union of both sides."""
-    members = incoming.select(*business_keys).where(F.coalesce(*[F.col(c).isNotNull() for c in business_keys])).distinct()
+    members = incoming.select(*business_keys).dropna(subset=business_keys).distinct()
     if existing is None:
         fresh = dense_number(members, business_keys, key_col, start=1)
         return fresh.select(*business_keys, F.col(key_col).cast(key_type))

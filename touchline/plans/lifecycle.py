@@ -21,6 +21,7 @@ from touchline.plans.validation import (
     volume_report,
 )
 from touchline.plans.warehouse import (
+    SERVING_EVENT_COUNTS,
     BRONZE,
     FACT_ORDER,
     GOLD,
@@ -71,12 +72,37 @@ def _save_baselines(wh: Warehouse) -> None:
         wh.write("meta", "baseline_totals", materialize(control_totals(aggs, None).drop("matches")))
 
 
+class ValidationError(RuntimeError):
+    """A warehouse that must not be published or served as it is."""
+
+
+def require_integrity(wh: Warehouse) -> None:
+    """Raise if any integrity check fails on the stored silver and gold tables."""
+    if not wh.exists(GOLD, "fact_event"):
+        return
+    silver = silver_tables(wh)
+    report = run_checks(silver, gold_business_tables(wh), declared_years(G.date_span(silver).first()))
+    failed = [f"{r['check_name']}: {r['failures']}" for r in report.where("failures > 0").collect()]
+    if failed:
+        raise ValidationError("integrity checks failed; " + "; ".join(failed))
+
+
+def require_valid(report: DataFrame, latencies: dict[str, float]) -> None:
+    """Raise if a row of the validation report failed or a serving query was slow."""
+    failed = [r["check_name"] for r in report.where("not passed").collect()]
+    slow = [f"{name} took {seconds:.1f} s" for name, seconds in latencies.items() if seconds > LATENCY_LIMIT]
+    if failed or slow:
+        raise ValidationError("; ".join(failed + slow))
+
+
 def full_warehouse_load(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext) -> DataFrame:
     """Land, clean, load gold and refresh aggregates under one run id; report
-    the finishing audit record of every step (dim_date excluded)."""
+    the finishing audit record of every step (dim_date excluded).  A failing
+    integrity check stops the load before the served aggregates are replaced."""
     land_tables(wh, raw, ctx)
     silver_load(wh, bronze_tables(wh), ctx)
     gold_load(wh, ctx)
+    require_integrity(wh)
     refresh_aggregates(wh, ctx)
     _save_baselines(wh)
     return load_report(wh, ctx.run_id)
@@ -206,48 +232,45 @@ def validate_warehouse(wh: Warehouse, targets: X.Targets | None = None) -> tuple
     checks = run_checks(silver, gold, span)
     rows.extend((r["check_name"], r["failures"]) for r in checks.collect())
     report = spark.createDataFrame([(n, int(f), int(f) == 0) for n, f in rows], "check_name string, failures long, passed boolean")
-    latencies = time_serving_queries(serving_tables(wh, cache=False))
+    latencies = time_queries(serving_queries(serving_tables(wh)))
     footprint = warehouse_footprint(wh)
     return report, latencies, footprint
 
 
-def serving_tables(wh: Warehouse, cache: bool = True) -> dict[str, DataFrame]:
-    """The stored tables the serving queries read.  Tables whose size is
-    bounded by the grain of clubs, referees, competitions and seasons are
-    cached for repeated dashboard reads; the player-season aggregate and the
-    facts are not."""
-    from touchline.plans.warehouse import SERVING_EVENT_COUNTS
-
+def serving_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """The stored tables the serving queries read."""
     aggs = aggregate_tables(wh)
-    t = {
-        "agg_player_season": aggs["agg_player_season"],
-        "agg_club_season": aggs["agg_club_season"],
-        "agg_referee_discipline": aggs["agg_referee_discipline"],
-        "agg_home_away": aggs["agg_home_away"],
+    names = ["agg_player_season", "agg_club_season", "agg_referee_discipline", "agg_home_away"]
+    return {name: aggs[name] for name in names} | {
+        "fact_event": wh.read(GOLD, "fact_event"),
         "event_counts": wh.read(GOLD, SERVING_EVENT_COUNTS),
         "dim_competition": wh.read(GOLD, "dim_competition").drop("competition_key"),
     }
-    if cache:
-        for name in ["agg_club_season", "agg_referee_discipline", "agg_home_away", "event_counts", "dim_competition"]:
-            t[name] = t[name].cache()
-    return t
 
 
 def serving_queries(t: dict[str, DataFrame]) -> dict[str, object]:
     return {
         "top_scorers": lambda: serving.top_scorers(t["agg_player_season"]),
         "latest_standings": lambda: serving.latest_standings(t["agg_club_season"]),
-        "events_per_band": lambda: serving.events_per_band_from_counts(t["event_counts"]),
+        "events_per_band": lambda: serving.events_per_band(t["fact_event"]),
         "strictest_referees": lambda: serving.strictest_referees(t["agg_referee_discipline"]),
         "home_away_page": lambda: serving.home_away_page(t["agg_home_away"]),
-        "events_per_competition": lambda: serving.events_per_competition_from_counts(t["event_counts"], t["dim_competition"]),
+        "events_per_competition": lambda: serving.events_per_competition(t["fact_event"], t["dim_competition"]),
+    }
+
+
+def preaggregated_queries(t: dict[str, DataFrame]) -> dict[str, object]:
+    """The two serving queries that count events, from the stored event counts."""
+    return {
+        "events_per_band_from_counts": lambda: serving.events_per_band_from_counts(t["event_counts"]),
+        "events_per_competition_from_counts": lambda: serving.events_per_competition_from_counts(t["event_counts"], t["dim_competition"]),
     }
 
 
-def time_serving_queries(t: dict[str, DataFrame]) -> dict[str, float]:
-    """Wall-clock seconds of each serving query, including the fetch."""
+def time_queries(queries: dict[str, object]) -> dict[str, float]:
+    """Wall-clock seconds of each query, including the fetch."""
     out = {}
-    for name, q in serving_queries(t).items():
+    for name, q in queries.items():
         t0 = time.perf_counter()
         q().collect()
         out[name] = time.perf_counter() - t0
@@ -255,5 +278,5 @@ def time_serving_queries(t: dict[str, DataFrame]) -> dict[str, float]:
 
 
 def warehouse_footprint(wh: Warehouse) -> DataFrame:
-    tables = {f"{layer}.{name}": wh.current_paths(layer, name) for layer, name in wh.stored_tables() if layer in (BRONZE, SILVER, GOLD)}
+    tables = {f"{layer}.{name}": wh.current_paths(layer, name) for layer, name in wh.stored_tables() if layer in (BRONZE, SILVER, GOLD) and name != SERVING_EVENT_COUNTS}
     return table_footprint(wh.spark, tables)

@@ -229,9 +229,9 @@ def table_footprint(spark: SparkSession, tables: dict[str, list[str]]) -> DataFr
         per_file = df.groupBy("f", "s").agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             per_file.agg(
-                F.sum("n").cast("long").alias("rows"),
+                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
                 F.count(F.lit(1)).cast("long").alias("files"),
-                F.sum("s").cast("long").alias("bytes"),
+                F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("bytes"),
             ).select(F.lit(name).alias("table_name"), "rows", "files", "bytes")
         )
     if not parts:

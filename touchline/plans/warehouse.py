@@ -189,10 +189,10 @@ def _merge_fact(wh: Warehouse, table: str, built: DataFrame, ctx: RunContext, ba
         changed = changed.unionByName(moved_from)
         if stale_years is not None:
             changed = changed.unionByName(stale_years)
-    years = sorted(r["year"] for r in changed.distinct().collect() if r["year"] is not None)
+    years = [r["year"] for r in changed.distinct().collect()]
     rows = state.drop(ACTION).select(*schema_cols, "year")
 
-    def committed(y: int) -> None:
+    def committed(y: int | None) -> None:
         batches.append(y)
         if ctx.stop_after_fact_batches is not None and len(batches) >= ctx.stop_after_fact_batches:
             raise StopRequested(f"stopped after {len(batches)} yearly fact batches")

@@ -55,24 +55,26 @@ def source_exists(spark: SparkSession, path: str) -> bool:
 
 def detect_encodings(spark: SparkSession, path: str) -> DataFrame:
     """Per file of a source: 'utf-8' when every byte sequence is valid UTF-8,
-    else 'latin-1' (the whole file is then read as Latin-1)."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias(_FILE), F.is_valid_utf8("value").alias("ok"))
-    return lines.groupBy(_FILE).agg(F.bool_and("ok").alias("ok")).select(
-        _FILE, F.when(F.col("ok"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding")
+    else 'latin-1' (the whole file is then read as Latin-1), and its header line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias(_FILE), F.is_valid_utf8("value").alias("ok"), "value", F.monotonically_increasing_id().alias("at")
+    )
+    return lines.groupBy(_FILE).agg(F.bool_and("ok").alias("ok"), F.min_by("value", "at").alias("header")).select(
+        _FILE, F.when(F.col("ok"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"), "header"
     )
 
 
 def ingest_csv(spark: SparkSession, path: str, encodings: DataFrame | None = None) -> DataFrame:
     """All columns of a source as text, with the file each row came from.
 
-    Files are grouped by encoding and each group is read with its own
-    decoder; a file is never split between encodings."""
+    Files are grouped by encoding and header, and each group is read on its own:
+    a file is never split between encodings, and its columns go by its own header."""
     enc = (encodings if encodings is not None else detect_encodings(spark, path)).collect()
-    by_encoding: dict[str, list[str]] = {}
+    groups: dict[tuple[str, str], list[str]] = {}
     for r in enc:
-        by_encoding.setdefault(r["encoding"], []).append(r[_FILE])
+        groups.setdefault((r["encoding"], r["header"]), []).append(r[_FILE])
     frames = []
-    for encoding, files in sorted(by_encoding.items()):
+    for (encoding, _), files in sorted(groups.items()):
         df = _reader(spark, encoding).csv(sorted(files))
         frames.append(df.withColumn(_FILE, F.col("_metadata.file_path")))
     if not frames:
@@ -112,7 +114,7 @@ def align_columns(df: DataFrame, declared: list[str], keep: list[str] | None = N
 
 def add_lineage(df: DataFrame, load_seed: str, loaded_at: dt.datetime, source_name: str) -> DataFrame:
     """Add ``_row_id`` (position in file order, files in name order),
-    ``_load_id`` (one UUID per file), ``_loaded_at`` and ``_source_file``.
+    ``_load_id`` (one UUID per source), ``_loaded_at`` and ``_source_file``.
 
     Rows of one file are read in order by one task, so a row's position is its
     monotonically increasing id minus the file's first id; the per-file counts
@@ -124,7 +126,7 @@ def add_lineage(df: DataFrame, load_seed: str, loaded_at: dt.datetime, source_na
         "__first",
         F.coalesce(F.sum("__n").over(Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"),
     )
-    digest = F.md5(F.concat(F.lit(load_seed), F.lit("|"), F.col(_FILE)))
+    digest = F.md5(F.lit(f"{load_seed}|{source_name}"))
     load_id = F.concat_ws("-", *[F.substring(digest, s, n) for s, n in [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]])
     out = with_id.join(F.broadcast(files), _FILE)
     return out.select(
@@ -142,7 +144,8 @@ def source_path(folder: str, table: str) -> str:
 
 def land_raw_files(wh: Warehouse, folder: str, run_id: str, clock=dt.datetime.now, tables: list[str] | None = None) -> DataFrame:
     """Land each ``{table}.csv`` of ``folder`` into bronze, replacing the table;
-    a missing file is reported and its table keeps its previous contents."""
+    a missing file is reported and its table keeps its previous contents.
+    Record counts, malformed ones among them, are appended to meta.landed_records."""
     spark = wh.spark
     audit = Audit(wh, run_id, "bronze", clock)
     rows = []
@@ -159,6 +162,8 @@ def land_raw_files(wh: Warehouse, folder: str, run_id: str, clock=dt.datetime.no
             wh.write("bronze", table, landed)
             n = wh.read("bronze", table).count()
             counts.update(read=n, transformed=n, discarded=0, inserted=n)
+            records = count_malformed_records(spark, path).withColumn("run_id", F.lit(run_id))
+            wh.append("meta", "landed_records", records)
             rows.append((table, n, "OK", aligned.missing, aligned.extra))
     return spark.createDataFrame(rows, "table_name string, rows long, status string, missing array<string>, extra array<string>")
 

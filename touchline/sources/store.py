@@ -18,6 +18,7 @@ Layout::
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -28,6 +29,8 @@ COMMIT_SCHEMA = "layer string, name string, part int, version long, path string,
 
 # Column holding the version a row was read from (newer versions win).
 COMMIT_COL = "_commit"
+#: Partition number in the commit log, and folder name, of rows without a year.
+NO_YEAR, NO_YEAR_FOLDER = 0, "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -104,7 +107,9 @@ class Warehouse:
         reader = self.spark.read
         if partitioned:
             reader = reader.option("basePath", self._table_dir(layer, name))
-        df = reader.parquet(*paths)
+        df = reader.parquet(*paths).drop("attempt")
+        if partitioned:
+            df = df.withColumn("year", F.col("year").cast("int"))
         if "v" in df.columns:
             df = df.withColumnRenamed("v", COMMIT_COL) if with_commit else df.drop("v")
         return df
@@ -114,6 +119,11 @@ class Warehouse:
         return df if df is not None else self.spark.createDataFrame([], schema)
 
     # -- writes -----------------------------------------------------------
+    def _new_folder(self, layer: str, name: str, version: int) -> str:
+        """A folder that no other attempt uses: one that failed midway leaves files
+        behind, which no commit names and which do not stand in the way of the next."""
+        return f"{self._table_dir(layer, name)}/attempt={uuid.uuid4()}/v={version}"
+
     def _log(self, layer: str, name: str, part: int | None, version: int, path: str | None, rows: int | None) -> None:
         now = dt.datetime.now()
         row = self.spark.createDataFrame([(layer, name, part, version, path, rows, now)], COMMIT_SCHEMA)
@@ -124,8 +134,8 @@ class Warehouse:
         """Write ``df`` as the next version of a table (or of one partition)
         and commit it.  Returns the version number."""
         version = self._next_version()
-        base = self._table_dir(layer, name)
-        path = f"{base}/v={version}" if part is None else f"{base}/v={version}/year={part}"
+        base = self._new_folder(layer, name, version)
+        path = base if part is None else f"{base}/year={part}"
         data = df.drop("year") if part is not None and "year" in df.columns else df
         self._schemas[(layer, name)] = df.schema
         data.write.mode("errorifexists").parquet(path)
@@ -133,35 +143,29 @@ class Warehouse:
         self._log(layer, name, part, version, path, rows)
         return version
 
-    def write_years(self, layer: str, name: str, df: DataFrame, years: list[int], after_commit=None) -> int:
+    def write_years(self, layer: str, name: str, df: DataFrame, years: list[int | None], after_commit=None) -> int:
         """Write the rows of ``years`` (column ``year``) in one job, then commit
         each year on its own, in ascending order; a year without rows is
-        committed empty.  ``after_commit(year)`` runs after each commit.
+        committed empty.  ``None`` stands for the rows without a year, which have
+        a partition of their own and come last.  ``after_commit(year)`` runs after each commit.
 
         A failure between commits leaves the earlier years committed and the
         later ones as they were."""
         version = self._next_version()
-        base = self._table_dir(layer, name)
-        folder = f"{base}/v={version}"
+        folder = self._new_folder(layer, name, version)
         self._schemas[(layer, name)] = df.schema
-        wanted = df.where(F.col("year").isin(*years)) if years else df.limit(0)
-        wanted.repartition("year").write.mode("errorifexists").partitionBy("year").parquet(folder)
+        listed = F.col("year").isin([y for y in years if y is not None])
+        wanted = df.where(listed | F.col("year").isNull() if None in years else listed)
+        # rebalancing keeps a year's rows together but lets a large year go to several tasks
+        wanted.hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(folder)
         written = {r["year"] for r in self.spark.read.parquet(folder).select("year").distinct().collect()} if years else set()
-        for y in sorted(years):
-            path = f"{folder}/year={y}" if y in written else None
-            self._log(layer, name, y, version, path, None)
+        for y in sorted(years, key=lambda y: (y is None, y)):
+            path = f"{folder}/year={NO_YEAR_FOLDER if y is None else y}" if y in written else None
+            self._log(layer, name, NO_YEAR if y is None else y, version, path, None)
             if after_commit is not None:
                 after_commit(y)
         return version
 
-    def clear_partition(self, layer: str, name: str, part: int, schema=None) -> int:
-        """Commit an empty partition (a year whose rows were all removed)."""
-        if schema is not None:
-            self._schemas[(layer, name)] = schema
-        version = self._next_version()
-        self._log(layer, name, part, version, None, 0)
-        return version
-
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         """Append rows to an append-only table."""
         df.write.mode("append").parquet(self._table_dir(layer, name))
