@@ -19,7 +19,7 @@ from touchline.llm.texts import as_bytes, id_and_text, map_texts
 class WordTable:
     """Token ids of distinct words, stored end to end."""
 
-    LIMIT = 500_000
+    LIMIT = 300_000
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that are unpacked into Python objects at a time.  A single
 #: longer text is still processed whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -54,7 +54,7 @@ def map_texts(frame: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], l
 class WordHashes(dict):
     """64-bit hash of each word, computed once per word; forgets all when full."""
 
-    LIMIT = 400_000
+    LIMIT = 150_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:

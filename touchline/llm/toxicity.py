@@ -38,7 +38,7 @@ def terms_of(word: str) -> list[str]:
 class TermCounter(dict):
     """Ids of a model's terms in each word, worked out once per word."""
 
-    LIMIT = 400_000
+    LIMIT = 150_000
 
     def __init__(self, ids: dict[str, int]):
         self.ids = ids
