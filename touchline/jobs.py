@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from touchline.plans import aggregates as A
 from touchline.plans import analytics as D
+from touchline.plans import careers
 from touchline.plans import expansion as X
 from touchline.plans import gold as G
 from touchline.plans import lifecycle as L
+from touchline.plans import matches
 from touchline.plans import serving as Q
 from touchline.plans import validation as V
 from touchline.plans.audit import audit_records
@@ -321,6 +323,38 @@ def season_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return D.season_kpis(p.gold["dim_game"], p.gold["dim_competition"], p.gold["dim_club"], p.gold["fact_valuation"])
 
 
+def club_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of every club from its last five games, after each game."""
+    return matches.club_form(_pipeline(spark, folder).gold["dim_game"])
+
+
+def referee_home_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Home wins under each referee against what is usual in the same competitions."""
+    return matches.referee_home_bias(_pipeline(spark, folder).gold["dim_game"])
+
+
+def lineup_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Market value of both sides' players in each game, and whether the dearer won."""
+    gold = _pipeline(spark, folder).gold
+    return matches.lineup_value(gold["dim_game"], gold["fact_performance"], gold["fact_valuation"])
+
+
+def score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's goals by score, events and player figures."""
+    gold = _pipeline(spark, folder).gold
+    return matches.score_reconciliation(gold["dim_game"], gold["fact_event"], gold["fact_performance"])
+
+
+def player_club_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's spells at clubs with appearances, goals and minutes."""
+    return careers.player_club_spells(_pipeline(spark, folder).gold["fact_performance"])
+
+
+def valuation_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each player's market value from one valuation to the next."""
+    return careers.valuation_trend(_pipeline(spark, folder).gold["fact_valuation"])
+
+
 # -- expansion ----------------------------------------------------------------------
 
 def _templates(silver) -> DataFrame:
