@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.plans.silver import build_silver
 from touchline.plans.warehouse import RunContext, silver_load, silver_tables
 from touchline.sources.store import Warehouse
-from touchline.streaming.game_events import merge_latest, start_game_events_stream, streamed_rejects, streamed_silver
+from touchline.streaming.game_events import apply_batch, merge_latest, start_game_events_stream, streamed_silver
 
 from rawrows import base_raw, raw_frame
 
@@ -46,5 +46,7 @@ def test_stream_with_restart_equals_batch_cleaning(spark, scratch_dir):
     raw["game_events"] = events
     batch = build_silver(raw).clean["game_events"]
     assert sorted(streamed_silver(wh).collect()) == sorted(batch.collect())
-    rejected = {r["source_row_id"]: r["rule_id"] for r in streamed_rejects(wh).collect()}
-    assert rejected == {2: "E06", 4: "E07"}
+    apply_batch(wh, parents, events.where("_row_id > 3"), "run-1")  # as after a failure before the batch was recorded
+    assert sorted(streamed_silver(wh).collect()) == sorted(batch.collect())
+    log = wh.read_appended("meta", "etl_rejected").where("table_name = 'game_events'")
+    assert sorted((r.source_row_id, r.rule_id) for r in log.collect()) == [(2, "E06"), (4, "E07")]

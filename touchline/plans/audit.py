@@ -21,10 +21,6 @@ AUDIT_SCHEMA = (
     "rows_discarded long, rows_inserted long, status string, started_at timestamp_ntz, "
     "finished_at timestamp_ntz, recorded_at timestamp_ntz"
 )
-REJECT_SCHEMA = (
-    "run_id string, table_name string, source_row_id long, rule_id string, reason string, raw_record string, "
-    "created_at timestamp_ntz"
-)
 
 RUNNING, OK, ERROR = "RUNNING", "OK", "ERROR"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.cleanse import ROW_ID, dedup_keep_last, split_valid
-from touchline.plans.audit import REJECT_SCHEMA
+from touchline.plans.audit import append_rejects
 from touchline.plans.silver import ENTITIES, rejects_from_staged, stage
 from touchline.sources.raw import raw_schema
 from touchline.sources.store import Warehouse
@@ -38,15 +38,17 @@ def merge_latest(target: DataFrame | None, batch: DataFrame, keys: list[str]) ->
     return j.select(*[F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in batch.columns])
 
 
-def apply_batch(wh: Warehouse, parents: dict[str, DataFrame], batch: DataFrame, batch_id: int, run_id: str) -> None:
+def apply_batch(wh: Warehouse, parents: dict[str, DataFrame], batch: DataFrame, run_id: str) -> None:
+    """Merge one batch of raw events into the silver table and add its rejected rows
+    to the reject log, each once per run."""
     entity = ENTITIES[TABLE]
     staged = stage(TABLE, batch, parents).checkpoint(eager=True)
-    rejects = rejects_from_staged(TABLE, staged).select(
-        F.lit(run_id).alias("run_id"), "table_name", "source_row_id", "rule_id", "reason", "raw_record",
-        F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("created_at"),
-    )
-    # One folder per batch, overwritten when a batch is replayed.
-    rejects.write.mode("overwrite").parquet(f"{wh.root}/meta/stream_rejects/{TABLE}/batch={batch_id}")
+    rejects = rejects_from_staged(TABLE, staged).dropDuplicates(["source_row_id"])
+    logged = wh.read_appended("meta", "etl_rejected")
+    if logged is not None:  # a replayed batch finds its rejects there already
+        mine = logged.where((F.col("run_id") == run_id) & (F.col("table_name") == TABLE)).select("source_row_id")
+        rejects = rejects.join(mine, "source_row_id", "left_anti")
+    append_rejects(wh, rejects, run_id, dt.datetime.now())
     valid, _ = split_valid(staged)
     latest = dedup_keep_last(valid.select(*entity.columns, ROW_ID), list(entity.keys))
     nxt = merge_latest(wh.read("silver", STREAM_TABLE), latest.select(*entity.columns, ROW_ID), list(entity.keys))
@@ -63,12 +65,13 @@ def start_game_events_stream(
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Start the stream over the raw Parquet files in ``source``; it processes
-    what is available in micro-batches and stops."""
+    what is available in micro-batches and stops.  A restarted stream keeps its run id,
+    so that its rejects are not logged again."""
     schema = raw_schema(TABLE)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(wh, parents, batch, batch_id, run_id)
+        apply_batch(wh, parents, batch, run_id)
 
     return (
         stream.writeStream.foreachBatch(each)
@@ -81,8 +84,3 @@ def start_game_events_stream(
 def streamed_silver(wh: Warehouse) -> DataFrame | None:
     df = wh.read("silver", STREAM_TABLE)
     return None if df is None else df.select(*ENTITIES[TABLE].columns)
-
-
-def streamed_rejects(wh: Warehouse) -> DataFrame:
-    df = wh.spark.read.schema(REJECT_SCHEMA + ", batch long").parquet(f"{wh.root}/meta/stream_rejects/{TABLE}")
-    return df.drop("batch")
