@@ -7,6 +7,9 @@ ids are those of the whole text."""
 
 from __future__ import annotations
 
+import os
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +22,9 @@ from touchline.llm.texts import as_bytes, id_and_text, map_texts
 class WordTable:
     """Token ids of distinct words, stored end to end."""
 
-    LIMIT = 300_000
+    LIMIT = 150_000
+    #: Words handed to the tokenizer at once; its results are large.
+    STEP = 2_000
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
@@ -38,12 +43,15 @@ class WordTable:
         if len(self.index) + len(new) > self.LIMIT:
             self.clear()
             new = list(words)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+        found = []
+        for at in range(0, len(new), self.STEP):
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new[at : at + self.STEP]], add_special_tokens=False)
+            found += [e.ids for e in encoded]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
 
     def encode(self, texts: list[list[bytes]]) -> pa.Array:
         """Ids of each text, given as its words in order."""
@@ -63,6 +71,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     are encoded each.  `tokenizer_file` must be readable on every executor."""
 
     def start():
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         table = WordTable(Tokenizer.from_file(tokenizer_file))
         return lambda part: [part.column("doc_id"), table.encode([text.split() for text in as_bytes(part.column("text"))])]
 
@@ -80,6 +89,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", into:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         size = tokenizer.get_vocab_size(with_added_tokens=True)
         pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(size)], object)
+        del tokenizer  # the pieces are all that decoding needs
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
