@@ -64,6 +64,17 @@ def test_substrings_lose_every_occurrence(docs, texts, small_blocks, most_sorted
     assert got == expected and any(0 < len(e) < len(b) for e, b in zip(expected.values(), raw))
 
 
+def test_substrings_go_whatever_order_the_rows_arrive_in(spark, docs, texts):
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(random.SystemRandom().sample(range(batch.num_rows), batch.num_rows))
+
+    plain = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    restless = plain.mapInArrow(shuffled, plain.schema)  # another order at every reading
+    expected, got = ({r.doc_id: bytes(r.kept) for r in substrings.dedup_substrings(d, 60).collect()} for d in (docs, restless))
+    assert got == expected
+
+
 def test_lines_lose_repeated_windows(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, "b\nc"), (4, None), (5, ""), (6, "a\nb\nc\nq\na\nb\nc"), (6, "a\nb\nc\nq\na\nb\nc")]
     got = lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "text", "n_removed")

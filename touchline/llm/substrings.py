@@ -31,7 +31,7 @@ MOST_SORTED = 20_000
 BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([i])) for i in range(256)], np.uint64)
 KEY = np.dtype("<u8")
 LOW = np.uint64(32)
-PLACES = "block int, number int, spans array<int>"
+PLACES = "block int, name binary, spans array<int>"
 
 
 def anchors(data: np.ndarray, ends: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
@@ -84,13 +84,18 @@ class BlockAnchors:
     def shard_of(self) -> np.ndarray:
         return (self.keys % np.uint64(self.shards)).astype(np.int64)
 
-    def surroundings(self, replies: pa.Table) -> dict[tuple[int, int, bytes], list[int]]:
-        """Anchors whose gram occurs again, by gram, anchor place and text around it."""
+    def around(self, i: int) -> bytes:
+        return self.data[self.first[i] : self.last[i] + self.length]
+
+    def surroundings(self, replies: pa.Table) -> dict[bytes, list[int]]:
+        """Anchors whose gram occurs again, by a name made of the anchor's place and the
+        text around it.  A block arrives anew for each pass, with its documents in any
+        order, so what one pass finds can only return to the same texts by content."""
         again = answered(replies.filter(pc.equal(replies.column("question"), 0)), 0, self.shard_of()) | (self.counts > 1)
-        groups: dict[tuple[int, int, bytes], list[int]] = {}
+        groups: dict[bytes, list[int]] = {}
         for i in np.flatnonzero(again[self.which]).tolist():
-            text = self.data[self.first[i] : self.last[i] + self.length]
-            groups.setdefault((int(self.keys[self.which[i]]), int(self.anchor[i] - self.first[i]), text), []).append(i)
+            place = int(self.anchor[i] - self.first[i]).to_bytes(8, "little")
+            groups.setdefault(xxhash.xxh3_128_digest(place + self.around(i)), []).append(i)
         return groups
 
 
@@ -144,11 +149,11 @@ def _sorted_together(texts: DataFrame, length: int) -> DataFrame:
         def finish(group: list[tuple]) -> pa.RecordBatch:
             spans = repeats_around([g[2:] for g in group], length)
             hits = [(g[0], g[1], s) for g, s in zip(group, spans) if s]
-            return pa.RecordBatch.from_arrays([pa.array([h[i] for h in hits], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.list_(pa.int32())))], ["block", "number", "spans"])
+            return pa.RecordBatch.from_arrays([pa.array([h[i] for h in hits], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.list_(pa.int32())))], ["block", "name", "spans"])
 
         current, group, waiting = None, [], []
         for batch in batches:
-            for key, *row in zip(*(batch.column(c).to_pylist() for c in ("key", "block", "number", "place", "around", "copies"))):
+            for key, *row in zip(*(batch.column(c).to_pylist() for c in ("key", "block", "name", "place", "around", "copies"))):
                 if key != current:
                     if group:
                         waiting.append(finish(group))
@@ -168,15 +173,15 @@ def _hashed_apart(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, number, place, text, copies in zip(*(batch.column(c).to_pylist() for c in ("block", "number", "place", "around", "copies"))):
+            for block, name, place, text, copies in zip(*(batch.column(c).to_pylist() for c in ("block", "name", "place", "around", "copies"))):
                 count = len(text) - length + 1
                 hashes = np.frombuffer(b"".join(xxhash.xxh3_128_digest(text[i : i + length]) for i in range(count)), "<i8").reshape(-1, 2)
-                columns = [np.full(count, block, np.int32), np.full(count, number, np.int32), place - np.arange(count, dtype=np.int32), np.full(count, copies, np.int32), hashes[:, 0].copy(), hashes[:, 1].copy()]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "number", "distance", "copies", "h1", "h2"])
+                columns = [np.full(count, block, np.int32), [name] * count, place - np.arange(count, dtype=np.int32), np.full(count, copies, np.int32), hashes[:, 0].copy(), hashes[:, 1].copy()]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "name", "distance", "copies", "h1", "h2"])
 
-    strings = texts.mapInArrow(run, "block int, number int, distance int, copies int, h1 bigint, h2 bigint")
+    strings = texts.mapInArrow(run, "block int, name binary, distance int, copies int, h1 bigint, h2 bigint")
     again = strings.groupBy("h1", "h2").agg(F.sum("copies").alias("n")).where("n > 1")
-    hits = strings.join(again, ["h1", "h2"]).groupBy("block", "number")
+    hits = strings.join(again, ["h1", "h2"]).groupBy("block", "name")
     return hits.agg(F.flatten(F.collect_list(F.array("distance", "distance"))).alias("spans"))
 
 
@@ -200,22 +205,24 @@ def dedup_substrings(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
         return counts[which] > 1
 
     def around(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        groups = BlockAnchors(table, length, shards).surroundings(replies)
+        block = BlockAnchors(table, length, shards)
+        groups = block.surroundings(replies)
+        one = np.array([at[0] for at in groups.values()], np.int64)
         return pa.table({
-            "key": pa.array(np.fromiter((g[0] for g in groups), np.uint64, len(groups)).view(np.int64)),
+            "key": pa.array(block.keys[block.which[one]].view(np.int64)),
             "block": pa.array([key[0].as_py()] * len(groups), pa.int32()),
-            "number": pa.array(range(len(groups)), pa.int32()),
-            "place": pa.array([g[1] for g in groups], pa.int32()),
-            "around": pa.array([g[2] for g in groups], pa.binary()),
+            "name": pa.array(list(groups), pa.binary()),
+            "place": pa.array(block.anchor[one] - block.first[one], pa.int32()),
+            "around": pa.array(map(block.around, one), pa.binary()),
             "copies": pa.array([len(at) for at in groups.values()], pa.int32()),
         })
 
     def remove(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         block = BlockAnchors(table, length, shards)
-        places = list(block.surroundings(replies).values())
+        places = block.surroundings(replies)
         starts = np.zeros(len(block.data), bool)
-        for number, spans in zip(replies.column("number").to_pylist(), replies.column("spans").to_pylist()):
-            for i in places[number] if spans else ():
+        for name, spans in zip(replies.column("name").to_pylist(), replies.column("spans").to_pylist()):
+            for i in places[name] if spans else ():
                 for least, most in zip(spans[::2], spans[1::2]):
                     starts[max(block.anchor[i] - most, block.first[i]) : min(block.anchor[i] - least, block.last[i]) + 1] = True
         gone = covered(starts, length, len(block.data))
@@ -229,14 +236,14 @@ def dedup_substrings(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     with shuffles_removed(docs.sparkSession):
         again = answers(dealt.groupBy("block").applyInArrow(keys, ENTRIES), KEY, repeated, 0).checkpoint()
         texts = dealt.groupBy("block").cogroup(again.groupBy("block")).applyInArrow(
-            around, "key bigint, block int, number int, place int, around binary, copies int"
+            around, "key bigint, block int, name binary, place int, around binary, copies int"
         ).checkpoint()
         frequent = texts.groupBy("key").count().where(F.col("count") > most_sorted).checkpoint()
         found = _sorted_together(texts.join(frequent, "key", "left_anti"), length)
         if not frequent.isEmpty():
             found = found.union(_hashed_apart(texts.join(frequent, "key", "left_semi"), length))
         found = found.checkpoint()
-    replies = again.withColumns({"number": F.lit(0), "spans": F.array().cast("array<int>")}).unionByName(
+    replies = again.withColumns({"name": F.lit(b""), "spans": F.array().cast("array<int>")}).unionByName(
         found.withColumns({"question": F.lit(1), "shard": F.lit(0), "bits": F.lit(b"")})
     )
     return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(remove, "doc_id bigint, kept binary, n_bytes bigint, n_spans bigint")
