@@ -126,6 +126,15 @@ def test_toxicity_holds_on_unseen_documents(spark):
     assert all((scores[i] >= 0.5) == (i % 5 == 0) for i in range(300)) and scores[900] == scores[901] < 0.5
 
 
+def test_toxicity_of_copies_without_telling_words(spark):
+    pick = random.Random(4)  # made-up words; five of each text are its own
+    texts = [" ".join([*(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{c}" for c in "qrstu"), *pick.choices(["und", "oder", "aber"], k=9)]) for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (100, texts[0]), (101, texts[1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(60)], "doc_id long, toxic int")
+    scores = {r.doc_id: (r.score, r.neighbours[0]) for r in toxicity.score(docs, toxicity.fit(docs, labels)).where("doc_id >= 100").collect()}
+    assert scores[100][0] >= 0.5 > scores[101][0] and [scores[i][1] for i in (100, 101)] == [0, 1]
+
+
 def test_main_text_of_pages(spark):
     menu = "<div>Home</div><div>About us</div>"
     rows = [

@@ -1,15 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the terms that speak for the
-label.  An inverted index with the greatest weight of each term in each block of
-examples finds the exact nearest ones by cosine; their votes, weighted by
-distance, give the score."""
+Examples and documents are TF-IDF vectors over all words of the examples, in which
+terms that speak for the label weigh more.  An inverted index finds the exact nearest
+examples by cosine; their votes, weighted by distance, give the score."""
 
 from __future__ import annotations
 
 import math
 import re
 from collections import Counter
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,21 @@ from pyspark.sql import functions as F
 from touchline.llm.texts import id_and_text, map_texts
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Word beginnings of these lengths are terms as well, so that compounds and
-#: inflected forms share one with their stem.
+#: Word beginnings of these lengths are terms as well if they speak for the label,
+#: so that compounds and inflected forms share one with their stem.
 STEMS = (4, 5, 6)
 #: Labelled rows from which a model is fitted; more are sampled down to about this many.
 MOST_EXAMPLES = 20_000
-MOST_TERMS = 4_096
+#: How much more a term weighs that speaks for the label.
+TELLING_WEIGHT = 2.0
 NEIGHBOURS = 11
-BLOCK = 1024
+#: Share of the examples from which a term counts as common.
+COMMON = 0.1
+#: Texts that are compared with the examples at a time.
+TOGETHER = 32
+#: Added to each distance; a copy of an example outvotes ten unlike ones.
+NEAREST = 0.01
+EXAMPLES = pa.schema({"doc_id": pa.int64(), "label": pa.int32(), "terms": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())})
 #: Weight of the examples' overall rate beside the neighbours' votes.
 PRIOR_WEIGHT = 1.0
 
@@ -54,65 +61,84 @@ class TermCounter(dict):
 
 
 class NeighbourIndex:
-    """Block-max inverted index over the examples that hold at least one term."""
+    """Inverted index over the examples, from each term to those that hold it.  Terms
+    that many of them hold are rows of a matrix instead.  Weights are rounded to whole
+    multiples of 1 / SCALE, so that sums are exact and equal texts get equal scores."""
 
-    def __init__(self, terms: list[str], idf: np.ndarray, examples: list[tuple[int, int, dict[int, int]]], rate: float, rate_without: float):
+    SCALE = (1 << 16) - 1
+
+    def __init__(self, terms: list[str], idf: np.ndarray, examples: pa.Table, rate: float):
         self.ids = {t: i for i, t in enumerate(terms)}
-        self.idf, self.rate, self.rate_without = idf, rate, rate_without
-        self.doc_ids = np.array([e[0] for e in examples], np.int64)
-        self.labels = np.array([e[1] for e in examples], np.float64)
-        entries = [(t, n, w) for n, e in enumerate(examples) for t, w in zip(*self.weigh(e[2]))]
-        entries.sort()
-        self.at = np.array([e[1] for e in entries], np.int64)
-        self.weights = np.array([e[2] for e in entries], np.float64)
-        blocks = -(-len(examples) // BLOCK)
-        term = np.array([e[0] for e in entries], np.int64)
-        cells = term * blocks + self.at // BLOCK
-        self.cuts = np.searchsorted(cells, np.arange(len(terms) * blocks + 1))
-        self.most = np.zeros(len(terms) * blocks)
-        np.maximum.at(self.most, cells, self.weights)
-        self.most = self.most.reshape(len(terms), blocks)
-
-    def weigh(self, counts: dict[int, int]) -> tuple[list[int], np.ndarray]:
-        ids = list(counts)
-        weights = self.idf[ids] * (1 + np.log(np.fromiter(counts.values(), float, len(ids))))
-        return ids, weights / np.linalg.norm(weights)
-
-    def nearest(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and similarities of the nearest examples, ties by position.
-        Blocks come in order of the most they can hold; the search ends when no
-        further block can reach the last of those found."""
-        ids, weights = self.weigh(counts)
-        bounds = weights @ self.most[ids]
-        found, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == NEIGHBOURS and bounds[block] < scores[-1] - 1e-12:
-                break
-            totals = np.zeros(BLOCK)
-            for t, w in zip(ids, weights):
-                cell = t * self.most.shape[1] + block
-                part = slice(self.cuts[cell], self.cuts[cell + 1])
-                totals[self.at[part] - block * BLOCK] += w * self.weights[part]
-            here = np.flatnonzero(totals)
-            found, scores = np.concatenate([found, here + block * BLOCK]), np.concatenate([scores, totals[here]])
-            best = np.lexsort((found, -scores))[:NEIGHBOURS]
-            found, scores = found[best], scores[best]
-        return found, scores
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """Share of positive votes among the nearest examples, and their ids."""
-        if not counts:
-            return self.rate_without, []
-        found, similar = self.nearest(counts)
-        votes = 1 / (0.1 + np.clip(1 - similar, 0, 1))
-        share = (votes @ self.labels[found] + PRIOR_WEIGHT * self.rate) / (votes.sum() + PRIOR_WEIGHT)
-        return float(share), self.doc_ids[found].tolist()
-
-
-def _telling_terms(examples: DataFrame, positives: int, total: int) -> list:
-    """Terms that speak for the label, strongest first: most examples with the term
-    are positive, and more of them than chance allows for one of so many terms
-    (log-likelihood ratio)."""
+        self.idf, self.rate = idf, rate
+        self.doc_ids, self.labels = (examples.column(c).to_numpy() for c in ("doc_id", "label"))
+        held, counts = (examples.column(c).combine_chunks() for c in ("terms", "counts"))
+        sizes = held.value_lengths().to_numpy(zero_copy_only=False)
+        held, at = held.flatten().to_numpy(), np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+        weights = self.weigh(held, counts.flatten().to_numpy(), at).astype(np.uint16)
+        order = np.argsort(held, kind="stable")
+        self.at, self.weights = at[order], weights[order]
+        self.cuts = np.searchsorted(held[order], np.arange(len(terms) + 1))
+        common = np.flatnonzero(np.diff(self.cuts) > len(sizes) * COMMON)
+        self.row_of = np.full(len(terms), -1, np.int32)
+        self.row_of[common] = np.arange(len(common))
+
+    @cached_property
+    def common(self) -> np.ndarray:
+        """Weights of the common terms in each example, made where they are used."""
+        terms = np.flatnonzero(self.row_of >= 0)
+        matrix = np.zeros((len(terms), len(self.labels)))
+        for row, t in enumerate(terms):
+            part = slice(self.cuts[t], self.cuts[t + 1])
+            matrix[row, self.at[part]] = self.weights[part]
+        return matrix
+
+    def weigh(self, terms: np.ndarray, counts: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """TF-IDF weights of the terms of several texts; `at` tells each term's text."""
+        weights = self.idf[terms] * (1 + np.log(counts))
+        norms = np.sqrt(np.bincount(at, weights * weights))
+        return np.rint(weights / norms[at] * self.SCALE)
+
+    def similarities(self, texts: list[Counter]) -> np.ndarray:
+        """Cosine of each text with each example."""
+        sizes = [len(c) for c in texts]
+        at = np.repeat(np.arange(len(texts)), sizes)
+        terms = np.fromiter((t for c in texts for t in c), np.int64, len(at))
+        weights = self.weigh(terms, np.fromiter((n for c in texts for n in c.values()), float, len(at)), at)
+        rows = self.row_of[terms]
+        shared = np.zeros((len(texts), len(self.common)))
+        shared[at[rows >= 0], rows[rows >= 0]] = weights[rows >= 0]
+        totals = shared @ self.common
+        at, terms, weights = (x[rows < 0] for x in (at, terms, weights))
+        starts, ends = self.cuts[terms], self.cuts[terms + 1]
+        bounds = np.searchsorted(at, np.arange(len(texts) + 1))
+        for n, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            if b > a:
+                lists = [slice(*x) for x in zip(starts[a:b].tolist(), ends[a:b].tolist())]
+                parts = np.repeat(weights[a:b], ends[a:b] - starts[a:b]) * np.concatenate([self.weights[x] for x in lists])
+                totals[n] += np.bincount(np.concatenate([self.at[x] for x in lists]), parts, minlength=len(self.labels))
+        return totals / self.SCALE**2
+
+    def score(self, texts: list[Counter]) -> list[tuple[float, list[int]]]:
+        """For each text, the share of positive votes among the nearest examples, ties
+        by position, and their ids."""
+        result: list[tuple[float, list[int]]] = [(self.rate, [])] * len(texts)
+        filled = [n for n, c in enumerate(texts) if c]
+        for start in range(0, len(filled), TOGETHER):
+            part = filled[start : start + TOGETHER]
+            for n, similar in zip(part, self.similarities([texts[n] for n in part])):
+                least = np.partition(similar, -NEIGHBOURS)[-NEIGHBOURS] if len(similar) > NEIGHBOURS else 0
+                found = np.flatnonzero((similar >= least) & (similar > 0))
+                found = found[np.argsort(-similar[found], kind="stable")][:NEIGHBOURS]
+                votes = 1 / (NEAREST + np.clip(1 - similar[found], 0, 1))
+                share = (votes @ self.labels[found] + PRIOR_WEIGHT * self.rate) / (votes.sum() + PRIOR_WEIGHT)
+                result[n] = float(share), self.doc_ids[found].tolist()
+        return result
+
+
+def _vocabulary(examples: DataFrame, positives: int, total: int) -> pa.Table:
+    """(term, n, telling): every word of the examples, and the word beginnings that
+    speak for the label.  A term does so if most examples with it are positive, and
+    more of them than chance allows for one of so many terms (log-likelihood ratio)."""
 
     def compute(part: pa.RecordBatch) -> list:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
@@ -128,7 +154,8 @@ def _telling_terms(examples: DataFrame, positives: int, total: int) -> list:
     part = lambda n, p: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (both * p))).otherwise(0.0)
     ratio = 2 * (part("n1", share) + part("n0", 1 - share))
     least = 2 * math.log(max(counted.count(), 1) / 0.05)
-    return counted.where((F.col("n1") > both * max(share, 0.5)) & (ratio >= least)).orderBy(ratio.desc(), "term").limit(MOST_TERMS).collect()
+    telling = (F.col("n1") > both * max(share, 0.5)) & (ratio >= least)
+    return counted.select("term", both.alias("n"), telling.alias("telling")).where(F.col("telling") | F.col("term").endswith("$")).toArrow().sort_by("term")
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_examples: int = MOST_EXAMPLES) -> NeighbourIndex:
@@ -147,9 +174,10 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_examp
     total, positives = examples.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not positives or positives == total:
         rate = positives / total if total else 0.0
-        return NeighbourIndex([], np.zeros(0), [], rate, rate)
-    terms = _telling_terms(examples, positives, total)
-    ids = {r.term: i for i, r in enumerate(terms)}
+        return NeighbourIndex([], np.zeros(0), pa.Table.from_pylist([], EXAMPLES), rate)
+    vocabulary = _vocabulary(examples, positives, total)
+    terms = vocabulary.column("term").to_pylist()
+    ids = {t: i for i, t in enumerate(terms)}
 
     def start():
         counter = TermCounter(ids)
@@ -161,17 +189,15 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_examp
         return compute
 
     vectors = map_texts(examples, start, "doc_id bigint, label int, terms array<int>, counts array<int>")
-    rows = vectors.where("size(terms) > 0").orderBy("doc_id").collect()
-    without, rest = total - len(rows), positives - sum(r.label for r in rows)
-    rate = positives / total
-    idf = np.log(1 + total / np.array([r.n0 + r.n1 for r in terms], float))
-    return NeighbourIndex([r.term for r in terms], idf, [(r.doc_id, r.label, dict(zip(r.terms, r.counts))) for r in rows], rate, (rest + rate) / (without + 1))
+    found = vectors.where("size(terms) > 0").toArrow().sort_by("doc_id")
+    idf = np.log(1 + total / vocabulary.column("n").to_numpy()) * np.where(vocabulary.column("telling").to_numpy(), TELLING_WEIGHT, 1)
+    return NeighbourIndex(terms, idf, found, positives / total)
 
 
 def score(docs: DataFrame, index: NeighbourIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, score, neighbours) for every row: how likely the label is, from 0
-    to 1, and the ids of the examples that voted.  Texts that hold no term of the
-    model, among them NULL and empty ones, get the rate of such examples and no
+    to 1, and the ids of the examples that voted.  Texts that share no word with any
+    example, among them NULL and empty ones, get the examples' overall rate and no
     neighbours.  Equal texts get equal scores."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -180,7 +206,7 @@ def score(docs: DataFrame, index: NeighbourIndex, id_col: str = "doc_id", text_c
         counter = TermCounter(model.ids)
 
         def compute(part: pa.RecordBatch) -> list:
-            found = [model.score(counter.count(text or "")) for text in part.column("text").to_pylist()]
+            found = model.score([counter.count(text or "") for text in part.column("text").to_pylist()])
             return [part.column("doc_id"), pa.array([s for s, _ in found], pa.float64()), pa.array([n for _, n in found], pa.list_(pa.int64()))]
 
         return compute
