@@ -148,17 +148,19 @@ def test_main_text_of_pages(spark):
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
-    # invented calls: b uses a; c and d use each other; e has a wrong type
+    # invented calls: b uses a; c and d use each other; e has a wrong type; z was never called
     calls = [(1, "b", 1, "f", '{"q":"${a}"}'), (1, "a", 2, "f", '{"z":1,"q":"x"}'), (1, "c", 3, "f", '{"q":"${d}"}'), (1, "d", 4, "f", '{"q":"${c}"}'), (1, "e", 5, "f", '{"q":5}'), (1, "g", 6, "h", "{}"), (None, "a", 1, "f", "{}")]
     linked = link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, turn long, tool string, arguments string"),
-        spark.createDataFrame([(1, "a", "A")], "conv_id long, call_id string, content string"),
+        spark.createDataFrame([(1, "a", "A"), (1, "z", "Z")], "conv_id long, call_id string, content string"),
         spark.createDataFrame([("f", "q", "string", True)], "tool string, parameter string, type string, required boolean"),
+        spark.createDataFrame([(1, 0, "system", "Be brief.")], "conv_id long, turn long, role string, content string"),
     ).collect()
     assert {r.call_id: (r.level, r.status) for r in linked} == {
-        "a": (0, "ok"), "b": (1, "no result"), "c": (None, "unresolved"), "d": (None, "unresolved"), "e": (0, "bad arguments"), "g": (0, "unknown tool"),
+        "a": (0, "ok"), "b": (1, "no result"), "c": (None, "unresolved"), "d": (None, "unresolved"), "e": (0, "bad arguments"), "g": (0, "unknown tool"), "z": (None, "no call"), None: (0, "message"),
     }
     assert {r.call_id: r.record for r in linked}["a"] == '{"arguments":{"q":"x","z":1},"id":"a","result":"A","tool":"f"}'
+    assert {r.record for r in linked if r.status in ("no call", "message")} == {'{"id":"z","result":"Z"}', '{"content":"Be brief.","role":"system"}'}
 
 
 def test_empty_table(spark):

@@ -48,29 +48,34 @@ def faulty_arguments(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     return given.where(wrong).groupBy("conv_id", "call_id").agg(F.array_sort(F.collect_set("parameter")).alias("faults"))
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call: conv_id, call_id, level, status and record.
+def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """One row per call, per result without a call and per message: conv_id, call_id,
+    turn, level, status, faults and record.
 
     `calls` holds conv_id, call_id, turn, tool and arguments (JSON text), `results`
-    conv_id, call_id and content, `schemas` tool, parameter, type and required.  Within
-    a conversation, level, turn and call_id give the order of the records.  status is
-    the first that applies of "unknown tool", "not JSON", "bad arguments", "unresolved"
-    (the call is in a circle or uses an unknown call), "no result" and "ok".  record is
-    JSON with sorted keys and no spaces, NULL parts left out.
+    conv_id, call_id and content, `schemas` tool, parameter, type and required, and
+    `messages`, the turns that are neither, conv_id, turn, role and content.  Within a
+    conversation, level, turn and call_id give the order of the records.  status is
+    "message", or the first that applies of "no call" (a result whose call is missing),
+    "unknown tool", "not JSON", "bad arguments", "unresolved" (the call is in a circle
+    or uses an unknown call), "no result" and "ok".  record is JSON with sorted keys and
+    no spaces, NULL parts left out.
 
-    Calls without conv_id or call_id cannot be linked and are left out.  Of calls or
-    results that repeat an identifier, the first by turn and content counts.
+    Calls and results without conv_id or call_id cannot be linked and are left out.  Of
+    those that repeat an identifier, the first by turn and content counts.  Every
+    message is kept.
     """
     keys = ["conv_id", "call_id"]
     calls = calls.select(*keys, "turn", "tool", "arguments").dropna(subset=keys)
-    calls = calls.groupBy(*keys).agg(F.min(F.struct("turn", "tool", "arguments")).alias("c")).select(*keys, "c.*").checkpoint()
+    calls = calls.groupBy(*keys).agg(F.min(F.struct("turn", "tool", "arguments")).alias("c")).select(*keys, "c.*", F.lit(True).alias("called")).checkpoint()
     results = results.select(*keys, "content").dropna(subset=keys).groupBy(*keys).agg(F.min("content").alias("content"))
     schemas = schemas.select("tool", "parameter", "type", "required").distinct()
     tools = schemas.select("tool").distinct().withColumn("known", F.lit(True))
-    linked = calls.join(results, keys, "left").join(tools, "tool", "left").join(call_levels(calls), keys, "left").join(faulty_arguments(calls, schemas), keys, "left")
+    linked = calls.join(results, keys, "full").join(tools, "tool", "left").join(call_levels(calls), keys, "left").join(faulty_arguments(calls, schemas), keys, "left")
     parsed = F.try_parse_json("arguments")
     status = (
-        F.when(F.col("known").isNull(), "unknown tool")
+        F.when(F.col("called").isNull(), "no call")
+        .when(F.col("known").isNull(), "unknown tool")
         .when(parsed.isNull(), "not JSON")
         .when(F.col("faults").isNotNull(), "bad arguments")
         .when(F.col("level").isNull(), "unresolved")
@@ -78,4 +83,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         .otherwise("ok")
     )
     record = F.to_json(F.struct(parsed.alias("arguments"), F.col("call_id").alias("id"), F.col("content").alias("result"), "tool"))
-    return linked.select(*keys, "turn", "level", status.alias("status"), "faults", record.alias("record"))
+    linked = linked.select(*keys, "turn", "level", status.alias("status"), "faults", record.alias("record"))
+    if messages is None:
+        return linked
+    record = F.to_json(F.struct("content", "role"))
+    plain = messages.select("conv_id", "turn", F.lit(0).alias("level"), F.lit("message").alias("status"), record.alias("record"))
+    return linked.unionByName(plain, allowMissingColumns=True)
