@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, contamination, lines, pages, passages, repetition, simhash, substrings, toxicity
+from touchline.llm import bpe, contamination, lines, packing, pages, passages, periodic, repetition, simhash, substrings, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +92,28 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return pages.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the longest one, and digests of all runs
+    and of the text in which each is cut to its first period."""
+    found = periodic.find_periodic_runs(docs)
+    order = F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    found = found.withColumn("top", F.array_min(order))
+    length, period = -F.col("top.less"), F.col("top.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.col("top.start").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document, or of its pieces, in training sequences of 4096 tokens."""
+    return packing.pack(packing.token_pieces(table(spark, folder, "documents"), word_tokenizer()))
