@@ -152,7 +152,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     or missing ids are placed each; an empty table gives no rows.
     """
     kept = [column.split()[0] for column in PIECES.split(", ")]
-    pieces = pieces.select(*kept)
+    pieces = pieces.select(*kept).checkpoint()  # sorting by range reads its input twice
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
