@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.jobs import shared_folder
 from touchline.llm import bpe, contamination, lines, simhash, toxicity
 from touchline.llm.jobs import table, word_tokenizer
 
@@ -22,8 +23,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not, judged by labelled ones."""
-    index = toxicity.fit(docs, table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score(docs, index).where("score >= 0.5"))
+    return toxicity.rows_below(docs, toxicity.fit(docs, table(spark, sf_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a folder, kept in a new folder of the shared
     checkpoint storage."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4()}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import id_and_text, map_texts
+from touchline.llm.texts import id_and_text, map_texts, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Word beginnings of these lengths are terms as well if they speak for the label,
@@ -212,3 +213,20 @@ def score(docs: DataFrame, index: NeighbourIndex, id_col: str = "doc_id", text_c
         return compute
 
     return map_texts(id_and_text(docs, id_col, text_col), start, "doc_id bigint, score double, neighbours array<bigint>")
+
+
+def rows_below(docs: DataFrame, index: NeighbourIndex, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores below the threshold, with all their columns.  Each row
+    meets its score where it is read, so nothing is joined.  Rows without a text or an id
+    are judged like any other."""
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        counter = TermCounter(model.ids)
+        for batch in batches:
+            for part in slices(batch, text_col):
+                found = model.score([counter.count(text or "") for text in part.column(text_col).to_pylist()])
+                yield part.filter(pa.array([score < threshold for score, _ in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
