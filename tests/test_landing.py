@@ -5,6 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from touchline.plans.audit import audit_records
 from touchline.sources import landing
 from touchline.sources.raw import RAW_COLUMNS
 from touchline.sources.store import Warehouse
@@ -78,3 +79,29 @@ def test_part_files_go_by_their_own_header_and_encoding(spark, scratch_dir):
     assert [(r["club_id"], r["name"]) for r in landed] == [("1", "Ørsted"), ("2", "Málaga"), ("3", "Plain")]
     assert len({r["_load_id"] for r in landed}) == 1
     assert wh.read_appended("meta", "landed_records").first()["malformed"] == 1
+
+
+def test_a_delivery_of_several_files_per_table(spark, scratch_dir):
+    import os
+
+    src = f"{scratch_dir}/delivery"
+    os.makedirs(f"{src}/clubs-1.csv")
+    _write(f"{src}/clubs-0.csv", 'club_id,name\n1,Ørsted\n"2","two\nlines"\n')
+    _write(f"{src}/clubs-1.csv/part-0.csv", "name,club_id\nPlain,3\n", "latin-1")  # one file in two parts
+    _write(f"{src}/clubs-1.csv/part-1.csv", "name,club_id\nMálaga,4\n", "latin-1")
+    _write(f"{src}/clubs-2.csv", "club_id\n5\nx,y,z\n")
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    wh.write("bronze", "games", spark.range(2))
+    report = {r["file_name"]: r for r in landing.land_delivery(wh, src, "run-1").collect()}
+    assert {n: (r["encoding"], r["rows"], r["malformed"]) for n, r in report.items()} == {
+        "clubs-0.csv": ("utf-8", 2, 0), "clubs-1.csv": ("latin-1", 2, 0), "clubs-2.csv": ("utf-8", 2, 1)
+    }
+    assert "name" in report["clubs-2.csv"]["missing"] and "name" not in report["clubs-1.csv"]["missing"]
+    landed = wh.read("bronze", "clubs").orderBy("_row_id").collect()
+    assert [(r["club_id"], r["name"], r["_source_file"][6]) for r in landed] == [
+        ("1", "Ørsted", "0"), ("2", "two\nlines", "0"), ("3", "Plain", "1"), ("4", "Málaga", "1"), ("5", None, "2"), ("x", None, "2")
+    ]
+    assert [r["_row_id"] for r in landed] == [1, 2, 3, 4, 5, 6] and len({r["_load_id"] for r in landed}) == 3
+    assert wh.read("bronze", "games").count() == 2
+    audit = audit_records(wh).collect()
+    assert [(r["table_name"], r["rows_read"], r["rows_transformed"], r["rows_inserted"]) for r in audit] == [("clubs", 6, 5, 6)]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.plans import lifecycle as L
+from touchline.plans.audit import audit_records
 from touchline.plans.validation import table_checksum
 from touchline.plans.warehouse import GOLD, RunContext, StopRequested, gold_load, silver_load, silver_tables
 from touchline.sources.raw import read_raw_tables
@@ -53,6 +54,83 @@ def test_validation_fails_only_on_volume_before_expansion(loaded):
     assert footprint.where(F.col("table_name") == "gold.fact_event").first()["rows"] == wh.read(GOLD, "fact_event").count()
 
 
+def test_a_defect_is_not_published(loaded):
+    wh, _ = loaded
+    before = wh.current(GOLD, "fact_performance"), wh.current("silver", "games")
+    load, ctx = wh.candidate(), RunContext()
+    performances = load.read(GOLD, "fact_performance")
+    twice = performances.unionByName(performances.orderBy("appearance_id").limit(3))
+    load.write_years(GOLD, "fact_performance", twice, [r["year"] for r in twice.select("year").distinct().collect()])
+    load.write("silver", "games", load.read("silver", "games"))
+    with pytest.raises(L.IntegrityError) as error:
+        L.publish(load, ctx)
+    assert error.value.failures == {"dups gold.fact_performance": 3}
+    again = Warehouse(wh.spark, wh.root)
+    assert (again.current(GOLD, "fact_performance"), again.current("silver", "games")) == before
+    assert [r["status"] for r in audit_records(wh).where(F.col("run_id") == ctx.run_id).collect()] == ["ERROR"]
+
+
+def test_a_candidate_is_published_whole_and_older_readers_keep_their_state(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rows = lambda n: spark.range(n).withColumn("year", F.lit(2020))
+    wh.write("silver", "a", rows(1))
+    reader, load = wh.candidate(), wh.candidate()
+    load.write("silver", "a", rows(2))
+    load.write("silver", "a", rows(3))
+    load.write_years(GOLD, "b", rows(4), [2020, 2021])
+    load.write_years(GOLD, "c", rows(0), [2020])
+    assert wh.read("silver", "a").count() == 1 and not Warehouse(spark, wh.root).exists(GOLD, "b")
+    load.publish()
+    for state in (wh, Warehouse(spark, wh.root)):
+        assert [state.read("silver", "a").count(), state.read(GOLD, "b").count(), state.read(GOLD, "c").count()] == [3, 4, 0]
+    assert reader.read("silver", "a").count() == 1
+
+
+def test_a_second_delivery_updates_the_first(spark, tiny, tmp_path_factory, loaded):
+    ref, _ = loaded
+    raw = read_raw_tables(spark, tiny)
+    wh = Warehouse(spark, str(tmp_path_factory.mktemp("delivery")))
+    L.full_warehouse_load(wh, {t: df.where("_row_id % 10 <> 0") for t, df in raw.items()}, RunContext())
+    first = wh.candidate()
+    report = {r["table_name"]: tuple(r)[1:] for r in L.load_delivery(wh, raw, RunContext()).collect()}
+    assert len(report) == 7 + 7 + 3
+    for name, keys in L.STORED_KEYS.items():
+        layer, table = name.split(".")
+        own = [c for c in wh.read(layer, table).columns if c == "year" or c.endswith("_key") and c != "date_key"]
+        rows = lambda w: {tuple(r[k] for k in keys): r for r in w.read(layer, table).drop(*own).collect()}
+        old, new = rows(first), rows(wh)
+        inserted, updated = len(new.keys() - old.keys()), sum(old[k] != new[k] for k in new.keys() & old.keys())
+        assert report[name] == (len(new), inserted, updated, len(new) - inserted - updated) and old.keys() <= new.keys(), name
+        if layer == "silver" or table.startswith("fact_"):
+            assert new == rows(ref), name
+    keys = lambda w: {r["game_event_id"]: r["event_key"] for r in w.read(GOLD, "fact_event").collect()}
+    assert keys(first).items() <= keys(wh).items()
+
+
+def test_a_changed_event_rewrites_only_its_years_and_keeps_its_key(loaded):
+    wh, _ = loaded
+    load = wh.candidate()
+    files = lambda: {y: c.path for y, c in load.current(GOLD, "fact_event").items()}
+    stored, before = load.read(GOLD, "fact_event").orderBy("game_event_id").first(), files()
+    year = stored["year"]
+    other = next(y for y in before if y not in (year, 0))
+    events = load.read("silver", "game_events")
+    this = F.col("game_event_id") == stored["game_event_id"]
+
+    load.write("silver", "game_events", events.withColumn("minute", F.when(this, (F.coalesce("minute", F.lit(0)) + 1) % 90).otherwise(F.col("minute")).cast(events.schema["minute"].dataType)))
+    gold_load(load, RunContext())
+    after = files()
+    assert {y for y in after if after[y] != before[y]} == {year}
+
+    # the event moves to another year, and the load stops after its first commit
+    moved = F.when(this, F.make_date(F.lit(other), F.lit(6), F.lit(1))).otherwise(F.col("game_date"))
+    load.write("silver", "game_events", events.withColumn("game_date", moved))
+    with pytest.raises(StopRequested):
+        gold_load(load, RunContext(stop_after_fact_batches=1))
+    found = load.read(GOLD, "fact_event").where(this).collect()
+    assert [(r["year"], r["event_key"]) for r in found] == [(other, stored["event_key"])]
+
+
 def test_stopped_gold_load_resumes_to_the_same_state(spark, tiny, tmp_path_factory, loaded):
     ref, _ = loaded
     wh = Warehouse(spark, str(tmp_path_factory.mktemp("resume")))

@@ -10,6 +10,7 @@ storage on a cluster) and report on it.
 from __future__ import annotations
 
 import uuid
+from functools import cache
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,19 @@ from touchline.plans import serving as Q
 from touchline.plans import validation as V
 from touchline.plans.audit import audit_records
 from touchline.plans.silver import ENTITIES, build_silver, quality_rows, rejects_from_staged, stage_counts
-from touchline.plans.warehouse import FACT_ORDER, GOLD, RunContext, StopRequested, gold_load, materialize, silver_load
+from touchline.plans.warehouse import (
+    FACT_ORDER,
+    GOLD,
+    RunContext,
+    StopRequested,
+    aggregate_tables,
+    gold_business_tables,
+    gold_load,
+    materialize,
+    refresh_aggregates,
+    silver_load,
+    silver_tables,
+)
 from touchline.sources.raw import read_raw_tables
 from touchline.sources.store import Warehouse
 
@@ -46,6 +59,19 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, f"{shared_folder(spark)}/touchline-warehouse-{uuid.uuid4().hex}")
 
 
+@cache
+def _loaded(spark: SparkSession, folder: str) -> Warehouse:
+    wh = scratch_warehouse(spark)
+    L.full_warehouse_load(wh, read_raw_tables(spark, folder), RunContext())
+    return wh
+
+
+def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse that holds one full load of the raw tables.  Jobs that only read it
+    share it within a session; changes stay in the candidate that is returned."""
+    return _loaded(spark, folder).candidate()
+
+
 def _reused(df: DataFrame) -> DataFrame:
     """A cleaned table read by several children and gold builders: kept after
     its first computation (memory, spilling to disk), recomputed from lineage
@@ -193,8 +219,6 @@ def refresh_aggregates_job(spark: SparkSession, folder: str) -> DataFrame:
     ctx = RunContext()
     silver_load(wh, read_raw_tables(spark, folder), ctx)
     gold_load(wh, ctx)
-    from touchline.plans.warehouse import refresh_aggregates
-
     return refresh_aggregates(wh, ctx)
 
 
@@ -410,43 +434,40 @@ def rollback_synthetic(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- validation ---------------------------------------------------------------------
 
-def _checks_inputs(spark: SparkSession, folder: str):
-    p = _pipeline(spark, folder)
-    return p.silver, p.gold
+def _stored(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Silver and gold as a full load has stored them."""
+    wh = loaded_warehouse(spark, folder)
+    return silver_tables(wh), gold_business_tables(wh)
 
 
 def check_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    return V.check_orphans(*_checks_inputs(spark, folder))
+    return V.check_orphans(*_stored(spark, folder))
 
 
 def check_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return V.check_duplicates(*_checks_inputs(spark, folder))
+    return V.check_duplicates(*_stored(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return V.check_not_null(_silver_only(spark, folder).clean)
+    return V.check_not_null(_stored(spark, folder)[0])
 
 
 def check_range(spark: SparkSession, folder: str) -> DataFrame:
-    return V.check_range(*_checks_inputs(spark, folder))
+    return V.check_range(*_stored(spark, folder))
 
 
 def check_provenance(spark: SparkSession, folder: str) -> DataFrame:
-    return V.check_provenance(_silver_only(spark, folder).clean)
-
-
-def _years(silver) -> tuple[int, int] | None:
-    return V.declared_years(G.date_span(silver).first())
+    return V.check_provenance(_stored(spark, folder)[0])
 
 
 def check_partition_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    silver, gold = _checks_inputs(spark, folder)
-    return V.check_partition_coverage(gold["fact_event"], _years(silver))
+    silver, gold = _stored(spark, folder)
+    return V.check_partition_coverage(gold["fact_event"], V.declared_years(G.date_span(silver).first()))
 
 
 def run_checks(spark: SparkSession, folder: str) -> DataFrame:
-    silver, gold = _checks_inputs(spark, folder)
-    return V.run_checks(silver, gold, _years(silver))
+    """All integrity checks on a stored full load."""
+    return L.check_stored(loaded_warehouse(spark, folder))
 
 
 def volume_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,30 +481,24 @@ def table_checksum(spark: SparkSession, folder: str) -> DataFrame:
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of a fresh full load against its own first-load baseline."""
-    wh = scratch_warehouse(spark)
-    L.full_warehouse_load(wh, read_raw_tables(spark, folder), RunContext())
-    from touchline.plans.warehouse import aggregate_tables
-
+    wh = loaded_warehouse(spark, folder)
     return V.control_totals(aggregate_tables(wh), wh.read("meta", "baseline_totals"))
 
 
 def reconcile_audit(spark: SparkSession, folder: str) -> DataFrame:
-    wh = scratch_warehouse(spark)
-    L.full_warehouse_load(wh, read_raw_tables(spark, folder), RunContext())
+    wh = loaded_warehouse(spark, folder)
     landed = [(t, wh.read("bronze", t).count()) for t in ENTITIES if wh.exists("bronze", t)]
     counts = spark.createDataFrame(landed, "table_name string, rows long")
     return V.reconcile_audit(audit_records(wh), counts)
 
 
 def table_footprint(spark: SparkSession, folder: str) -> DataFrame:
-    wh = scratch_warehouse(spark)
-    L.full_warehouse_load(wh, read_raw_tables(spark, folder), RunContext())
+    wh = loaded_warehouse(spark, folder)
     return L.warehouse_footprint(wh)
 
 
 def validate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Validation report of a fresh full load (only 'volume' fails before expansion)."""
-    wh = scratch_warehouse(spark)
-    L.full_warehouse_load(wh, read_raw_tables(spark, folder), RunContext())
+    wh = loaded_warehouse(spark, folder)
     report, _, _ = L.validate_warehouse(wh)
     return report

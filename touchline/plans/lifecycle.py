@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from touchline.plans import serving
 from touchline.plans.audit import Audit, audit_records
 from touchline.plans.silver import ENTITIES, ORDER, SYNTHETIC
 from touchline.plans.validation import (
-    check_partition_coverage,
     control_totals,
     declared_years,
     run_checks,
@@ -32,12 +32,13 @@ from touchline.plans.warehouse import (
     gold_load,
     materialize,
     refresh_aggregates,
+    row_hash,
     silver_load,
     silver_tables,
 )
 from touchline.plans import gold as G
 from touchline.sources.raw import TABLES
-from touchline.sources.store import Warehouse
+from touchline.sources.store import Candidate, Warehouse
 
 LOAD_REPORT_SCHEMA = "layer string, table_name string, rows_read long, rows_inserted long, status string"
 
@@ -76,15 +77,36 @@ class ValidationError(RuntimeError):
     """A warehouse that must not be published or served as it is."""
 
 
-def require_integrity(wh: Warehouse) -> None:
+class IntegrityError(ValidationError):
+    """Integrity checks that failed, with the number of failures of each."""
+
+    def __init__(self, failures: dict[str, int]):
+        super().__init__("integrity checks failed; " + "; ".join(f"{name}: {n}" for name, n in failures.items()))
+        self.failures = failures
+
+
+def check_stored(wh: Warehouse, years: tuple[int, int] | None = None) -> DataFrame:
+    """The integrity checks on the stored silver and gold tables.  ``years`` are the event
+    fact's declared years, by default those that the silver dates span."""
+    silver = silver_tables(wh)
+    return run_checks(silver, gold_business_tables(wh), years or declared_years(G.date_span(silver).first()))
+
+
+def require_integrity(wh: Warehouse, years: tuple[int, int] | None = None) -> None:
     """Raise if any integrity check fails on the stored silver and gold tables."""
     if not wh.exists(GOLD, "fact_event"):
         return
-    silver = silver_tables(wh)
-    report = run_checks(silver, gold_business_tables(wh), declared_years(G.date_span(silver).first()))
-    failed = [f"{r['check_name']}: {r['failures']}" for r in report.where("failures > 0").collect()]
+    failed = {r["check_name"]: r["failures"] for r in check_stored(wh, years).where("failures > 0").collect()}
     if failed:
-        raise ValidationError("integrity checks failed; " + "; ".join(failed))
+        raise IntegrityError(failed)
+
+
+def publish(candidate: Candidate, ctx: RunContext, years: tuple[int, int] | None = None) -> None:
+    """Check a candidate and make all its tables current at once.  If a check fails, the
+    audit records the failed step and readers keep the state published before."""
+    with Audit(candidate, ctx.run_id, "publish", ctx.clock).step("warehouse"):
+        require_integrity(candidate, years)
+        candidate.publish()
 
 
 def require_valid(report: DataFrame, latencies: dict[str, float]) -> None:
@@ -97,19 +119,62 @@ def require_valid(report: DataFrame, latencies: dict[str, float]) -> None:
 
 def full_warehouse_load(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext) -> DataFrame:
     """Land, clean, load gold and refresh aggregates under one run id; report
-    the finishing audit record of every step (dim_date excluded).  A failing
-    integrity check stops the load before the served aggregates are replaced."""
-    land_tables(wh, raw, ctx)
-    silver_load(wh, bronze_tables(wh), ctx)
-    gold_load(wh, ctx)
-    require_integrity(wh)
-    refresh_aggregates(wh, ctx)
-    _save_baselines(wh)
+    the finishing audit record of every step (dim_date excluded).
+
+    Readers see the tables as they were until all steps are done and every integrity
+    check has passed; a load that fails changes none of them."""
+    load = wh.candidate()
+    land_tables(load, raw, ctx)
+    silver_load(load, bronze_tables(load), ctx)
+    gold_load(load, ctx)
+    refresh_aggregates(load, ctx)
+    _save_baselines(load)
+    publish(load, ctx)
     return load_report(wh, ctx.run_id)
 
 
+#: Business keys of the stored tables that a delivery can change.
+STORED_KEYS = {f"{SILVER}.{t}": list(e.keys) for t, e in ENTITIES.items()} | {f"{GOLD}.dim_date": ["date_key"]} | {
+    f"{GOLD}.{t}": list(keys) for t, (keys, _) in (G.DIMENSIONS | G.FACTS).items()
+}
+
+
+def compare_states(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Per stored table, how many business keys are new, changed and as before.  Only keys
+    and row hashes are joined; a table's own surrogate key does not count as a change."""
+    parts = []
+    for name, keys in STORED_KEYS.items():
+        layer, table = name.split(".")
+        own_key = (G.DIMENSIONS | G.FACTS).get(table, (None, None))[1]
+        new, old = after.read(layer, table), before.read(layer, table)
+        if new is None:
+            continue
+        compared = [c for c in new.columns if c not in (*keys, own_key, "year")]
+        old = new.limit(0) if old is None else old
+        hashed = lambda df, name: df.select(*keys, row_hash(compared).alias(name))
+        joined = hashed(new, "new").join(hashed(old, "old"), keys, "left")
+        count = lambda condition: F.count_if(condition).cast("long")
+        parts.append(joined.select(F.lit(name).alias("table_name"), "new", "old").groupBy("table_name").agg(
+            F.count(F.lit(1)).alias("rows_after"),
+            count(F.col("old").isNull()).alias("inserted"),
+            count(F.col("old") != F.col("new")).alias("updated"),
+            count(F.col("old") == F.col("new")).alias("unchanged"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_delivery(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext) -> DataFrame:
+    """Load a newer full delivery into a warehouse and report what it changed, by table.
+
+    Rows are upserted by business key, surrogate keys keep their values, and rows that an
+    earlier load rejected for a missing parent enter once the parent is there."""
+    before = wh.candidate()
+    full_warehouse_load(wh, raw, ctx)
+    return compare_states(before, wh)
+
+
 def load_report(wh: Warehouse, run_id: str) -> DataFrame:
-    audit = audit_records(wh).where((F.col("run_id") == run_id) & (F.col("table_name") != "dim_date"))
+    audit = audit_records(wh).where((F.col("run_id") == run_id) & F.col("layer").isin(BRONZE, SILVER, GOLD) & (F.col("table_name") != "dim_date"))
     return audit.select(
         F.when(F.col("table_name").startswith("agg_") | F.col("table_name").startswith("dim_") | F.col("table_name").startswith("fact_"), F.lit("gold"))
         .otherwise(F.col("layer"))
@@ -162,7 +227,9 @@ def rollback_synthetic(wh: Warehouse, ctx: RunContext, refresh: bool = True) ->
 
 def expand_warehouse(wh: Warehouse, ctx: RunContext, targets: X.Targets | None = None, batch_id: str | None = None) -> DataFrame:
     """Roll back earlier synthetic rows, add clones sized by the plan, load
-    gold, refresh aggregates, and report real, synthetic and total rows."""
+    gold, refresh aggregates, and report real, synthetic and total rows.  Readers
+    see the expanded tables once all of them have passed the integrity checks."""
+    wh = wh.candidate()
     rollback_synthetic(wh, ctx, refresh=False)
     batch_id = batch_id or X.new_batch_id()
     silver = silver_tables(wh)
@@ -188,10 +255,7 @@ def expand_warehouse(wh: Warehouse, ctx: RunContext, targets: X.Targets | None =
     gold_load(wh, ctx)
     refresh_aggregates(wh, ctx)
     after = silver_tables(wh)
-    span = G.date_span(after).first()
-    coverage = check_partition_coverage(wh.read(GOLD, "fact_event"), declared_years(span)).first()["failures"]
-    if coverage:
-        raise RuntimeError(f"{coverage} event-fact rows fall outside every declared year")
+    publish(wh, ctx)
     report = volume_report(after, targets.target_total)
     return report.select(
         F.when(F.col("table_name") == "TOTAL", F.lit("total")).otherwise(F.col("table_name")).alias("table_name"),

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from touchline.functions.calendar import year_of_key
 from touchline.operators.checks import duplicate_keys
 from touchline.operators.keys import dense_number
-from touchline.operators.merge import ACTION, INSERT, KEPT, UNCHANGED, UPDATE, insert_missing, upsert, upsert_changed
+from touchline.operators.merge import ACTION, INSERT, UPDATE, insert_missing, upsert, upsert_changed
 from touchline.plans import gold as G
 from touchline.plans.aggregates import GRAINS, build_aggregates
 from touchline.plans.serving import event_counts
 from touchline.plans.audit import Audit, append_rejects, append_summaries, audit_records
 from touchline.plans.silver import ENTITIES, ORDER, SUMMARY_REASONS, clean_from_staged, quality_rows, rejects_from_staged, stage, stage_counts
-from touchline.sources.store import COMMIT_COL, Warehouse
+from touchline.sources.store import Warehouse
 
 SILVER, GOLD, BRONZE = "silver", "gold", "bronze"
 
@@ -128,7 +128,7 @@ def _business(df: DataFrame | None, table: str) -> DataFrame | None:
     """A stored gold table without storage-only columns."""
     if df is None:
         return None
-    return df.drop("year", COMMIT_COL)
+    return df.drop("year")
 
 
 def _load_dimension(wh: Warehouse, table: str, built: DataFrame) -> int:
@@ -158,48 +158,52 @@ def _load_dimension(wh: Warehouse, table: str, built: DataFrame) -> int:
     return merged.count()
 
 
+def row_hash(columns: list[str]):
+    """Hash of a row's values that tells NULLs apart by their column."""
+    return F.xxhash64(F.lit(0), *columns, *(F.col(c).isNull() for c in columns))
+
+
 def _merge_fact(wh: Warehouse, table: str, built: DataFrame, ctx: RunContext, batches: list[int]) -> int:
-    """Upsert a fact by key, updating only changed rows, and commit each
-    calendar year whose rows changed as its own batch."""
+    """Upsert a fact by key and rewrite only the calendar years whose rows changed.
+
+    Changes are found on keys, years and row hashes alone; whole rows are read only for
+    the years that are written, and those of a first load go straight to storage.  Years
+    between which a row moves become current together, so a stop never loses one."""
     keys, key_col = G.FACTS[table]
-    stored = wh.read(GOLD, table, with_commit=True)
-    schema_cols = [key_col, *built.columns]
+    compare = [c for c in built.columns if c not in keys]
+    year = year_of_key("date_key").alias("year")
+    stored = wh.read(GOLD, table)
+    narrow = built.select(*keys, row_hash(compare).alias("new"), year)
     if stored is None:
-        target = wh.spark.createDataFrame([], built.select(F.lit(0).cast("long").alias(key_col), *built.columns).schema)
-        stale_years: DataFrame | None = None
+        none = F.lit(None)
+        top, known = 0, built.select(*keys, none.cast("long").alias(key_col), none.cast("long").alias("old"), none.cast("int").alias("old_year")).limit(0)
     else:
-        # A key stored in two years (a date corrected during an interrupted
-        # run) keeps its newest copy; the other copy's year is rewritten.
-        newest = stored.groupBy(*keys).agg(F.max(COMMIT_COL).alias("__newest"))
-        marked = stored.join(newest, keys).withColumn("__stale", F.col(COMMIT_COL) < F.col("__newest"))
-        target = marked.where(~F.col("__stale")).select(*schema_cols)
-        stale_years = marked.where(F.col("__stale")).select("year").distinct()
-    compare = [c for c in built.columns if c not in keys]
-    merged = upsert_changed(target, built, keys, compare=compare, columns=compare)
-    merged = materialize(merged)
-    top = merged.agg(F.coalesce(F.max(key_col), F.lit(0)).alias("m")).first()["m"]
-    inserts = merged.where(F.col(ACTION) == INSERT)
-    if not inserts.isEmpty():
-        numbered = dense_number(inserts.drop(key_col), keys, key_col, start=int(top) + 1)
-        merged = merged.where(F.col(ACTION) != INSERT).unionByName(numbered.select(*merged.columns))
-    state = materialize(merged.withColumn("year", year_of_key("date_key")))
-    changed = state.where(F.col(ACTION).isin(INSERT, UPDATE)).select("year")
-    if stored is not None:
-        moved_from = stored.join(state.where(F.col(ACTION) == UPDATE).select(*keys), keys, "left_semi").select("year")
-        changed = changed.unionByName(moved_from)
-        if stale_years is not None:
-            changed = changed.unionByName(stale_years)
-    years = [r["year"] for r in changed.distinct().collect()]
-    rows = state.drop(ACTION).select(*schema_cols, "year")
-
-    def committed(y: int | None) -> None:
-        batches.append(y)
+        top = stored.agg(F.coalesce(F.max(key_col), F.lit(0))).first()[0]
+        known = stored.select(*keys, key_col, row_hash(compare).alias("old"), F.col("year").alias("old_year"))
+    changes = materialize(narrow.join(known, keys, "left").where(F.col("old").isNull() | (F.col("old") != F.col("new"))))
+    inserts = changes.where(F.col("old").isNull()).select(*keys)
+    numbered = dense_number(inserts, keys, key_col, start=int(top) + 1)
+    updates = changes.where(F.col("old").isNotNull())
+    keyed = numbered.unionByName(updates.select(*keys, key_col))
+    columns = [key_col, *built.columns]
+    rows = built.join(keyed, keys).select(*columns, year)
+
+    years = {r["year"] for r in changes.select("year").distinct().collect()}
+    moved = updates.where(~F.col("year").eqNullSafe(F.col("old_year"))).select("old_year", "year").distinct().collect()
+    together = {y for r in moved for y in r}
+    years |= together
+    if stored is not None and years:
+        same_years = F.col("year").isin([y for y in years if y is not None]) | (F.col("year").isNull() if None in years else F.lit(False))
+        rows = rows.unionByName(stored.where(same_years).join(changes.select(*keys), keys, "left_anti").select(*columns, "year"))
+
+    def committed(done: list[int | None]) -> None:
+        batches.extend(done)
         if ctx.stop_after_fact_batches is not None and len(batches) >= ctx.stop_after_fact_batches:
             raise StopRequested(f"stopped after {len(batches)} yearly fact batches")
 
-    if years:
-        wh.write_years(GOLD, table, rows, years, after_commit=committed)
-    return state.count()
+    if years or stored is None:
+        wh.write_years(GOLD, table, rows, list(years) or [None], after_commit=committed, together=together)
+    return wh.read(GOLD, table).count()
 
 
 def gold_load(wh: Warehouse, ctx: RunContext) -> DataFrame:

@@ -5,16 +5,18 @@ such part files, named ``{table}.csv``.  Every column is read as text; only an
 empty field or a literal ``\\N`` becomes NULL.  Headers are matched to the
 declared columns by normalised name, files that are not valid UTF-8 are read
 as Latin-1 as a whole, and malformed records (a field count that differs from
-the header) are counted and kept.
+the header) are counted and kept.  A delivery may also bring several files
+``{table}-*.csv`` for a table, each with a header and an encoding of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.plans.audit import Audit
@@ -112,9 +114,10 @@ def align_columns(df: DataFrame, declared: list[str], keep: list[str] | None = N
     return Aligned(df.select(*cols, *[F.col(k) for k in keep]), missing, extra)
 
 
-def add_lineage(df: DataFrame, load_seed: str, loaded_at: dt.datetime, source_name: str) -> DataFrame:
+def add_lineage(df: DataFrame, load_seed: str, loaded_at: dt.datetime, source_name: str | Column) -> DataFrame:
     """Add ``_row_id`` (position in file order, files in name order),
     ``_load_id`` (one UUID per source), ``_loaded_at`` and ``_source_file``.
+    ``source_name`` is a column where a table comes from several sources.
 
     Rows of one file are read in order by one task, so a row's position is its
     monotonically increasing id minus the file's first id; the per-file counts
@@ -126,7 +129,8 @@ def add_lineage(df: DataFrame, load_seed: str, loaded_at: dt.datetime, source_na
         "__first",
         F.coalesce(F.sum("__n").over(Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"),
     )
-    digest = F.md5(F.lit(f"{load_seed}|{source_name}"))
+    source = source_name if isinstance(source_name, Column) else F.lit(source_name)
+    digest = F.md5(F.concat(F.lit(f"{load_seed}|"), source))
     load_id = F.concat_ws("-", *[F.substring(digest, s, n) for s, n in [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]])
     out = with_id.join(F.broadcast(files), _FILE)
     return out.select(
@@ -134,7 +138,7 @@ def add_lineage(df: DataFrame, load_seed: str, loaded_at: dt.datetime, source_na
         (F.col("__offset") + F.col("__mono") - F.col("__first") + 1).cast("long").alias("_row_id"),
         load_id.alias("_load_id"),
         F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),
-        F.lit(source_name).alias("_source_file"),
+        source.alias("_source_file"),
     )
 
 
@@ -179,3 +183,64 @@ def count_malformed_records(spark: SparkSession, path: str) -> DataFrame:
     df = df.withColumn(_FILE, F.col("_metadata.file_name")).checkpoint(eager=True)
     agg = df.agg(F.count(F.lit(1)).cast("long").alias("records"), F.count_if(F.col(_CORRUPT).isNotNull()).cast("long").alias("malformed"))
     return agg.select(F.lit(path.rstrip("/").split("/")[-1]).alias("file_name"), "records", F.col("records").alias("loaded"), "malformed")
+
+
+def file_name(table: str) -> Column:
+    """Name of the delivered file that a part file (column ``__file``) belongs to."""
+    return F.regexp_extract(_FILE, f"/({table}-[^/]*[.]csv)", 1)
+
+
+def read_delivered(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame] | None:
+    """All records of the files ``{table}-*.csv`` as text, and (file, encoding, missing)
+    for each file; None if there is no such file.
+
+    A file is read in one encoding and by its own header, also if it is a folder of part
+    files.  The records keep their part file and whether their field count differs from
+    the header's (``malformed``)."""
+    path = f"{folder.rstrip('/')}/{table}-*.csv"
+    if not source_exists(spark, path):
+        return None
+    parts = detect_encodings(spark, path).withColumn("file", file_name(table))
+    latin = F.max(F.col("encoding") == LATIN1).over(Window.partitionBy("file"))
+    parts = parts.withColumn("encoding", F.when(latin, LATIN1).otherwise(UTF8)).collect()
+    groups: dict[tuple[str, str], list] = {}
+    for r in parts:
+        groups.setdefault((r["encoding"], r["header"]), []).append(r)
+    frames, files = [], {}
+    for (encoding, _), its in sorted(groups.items()):
+        paths = sorted(r[_FILE] for r in its)
+        header = _reader(spark, encoding).csv(paths[0]).columns
+        schema = ", ".join(f"`{c}` string" for c in [*header, _CORRUPT])
+        records = _reader(spark, encoding).option("columnNameOfCorruptRecord", _CORRUPT).schema(schema).csv(paths)
+        records = records.withColumn(_FILE, F.col("_metadata.file_path")).withColumn("malformed", F.col(_CORRUPT).isNotNull())
+        aligned = align_columns(records.drop(_CORRUPT), RAW_COLUMNS[table], keep=[_FILE, "malformed"])
+        frames.append(aligned.frame)
+        files |= {r["file"]: (r["file"], encoding, aligned.missing) for r in its}
+    return reduce(DataFrame.unionByName, frames), spark.createDataFrame(sorted(files.values()), "file string, encoding string, missing array<string>")
+
+
+def land_delivery(wh: Warehouse, folder: str, run_id: str, clock=dt.datetime.now) -> DataFrame:
+    """Land a delivery of several files per table, replacing each table that has any.
+
+    Returns one row per file: its encoding, the records landed, how many of them are
+    malformed (kept, missing fields NULL) and the declared columns that its header lacks.
+    In the audit of a table, rows_transformed leaves out malformed records."""
+    audit = Audit(wh, run_id, "bronze", clock)
+    reports = []
+    for table in TABLES:
+        delivered = read_delivered(wh.spark, folder, table)
+        if delivered is None:
+            continue
+        records, files = delivered
+        with audit.step(table) as counts:
+            typed = null_markers(records, RAW_COLUMNS[table])
+            landed = add_lineage(typed, f"{run_id}|{table}", clock(), file_name(table))
+            wh.write("bronze", table, landed.drop("malformed"))
+            found = landed.groupBy(F.col("_source_file").alias("file")).agg(
+                F.count(F.lit(1)).alias("rows"), F.count_if("malformed").cast("long").alias("malformed")
+            )
+            report = files.join(found, "file", "left").select(F.col("file").alias("file_name"), "encoding", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "malformed")), "missing")
+            reports += report.collect()  # a row per file
+            n, bad = (sum(r[c] for r in reports if r["file_name"].startswith(f"{table}-")) for c in ("rows", "malformed"))
+            counts.update(read=n, transformed=n - bad, discarded=0, inserted=n)
+    return wh.spark.createDataFrame(reports, "file_name string, encoding string, rows long, malformed long, missing array<string>")

@@ -4,8 +4,9 @@ Parquet has no transactions, so every write of a table (or of one yearly
 partition of a fact) goes to a new version folder, and a small append-only
 commit log names the current version.  Readers resolve the log first, so they
 see either the previous or the new version, never a mix; a job that fails
-before its commit leaves the table as it was.  Meta tables (audit, rejects)
-are plain append-only Parquet.
+before its commit leaves the table as it was.  A candidate holds back the
+commits of several tables and publishes them all in one record.  Meta tables
+(audit, rejects) are plain append-only Parquet.
 
 Layout::
 
@@ -18,17 +19,17 @@ Layout::
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = "layer string, name string, part int, version long, path string, rows long, committed_at timestamp_ntz"
+COMMIT_SCHEMA = "layer string, name string, part int, version long, path string, schema string, committed_at timestamp_ntz"
 
-# Column holding the version a row was read from (newer versions win).
-COMMIT_COL = "_commit"
 #: Partition number in the commit log, and folder name, of rows without a year.
 NO_YEAR, NO_YEAR_FOLDER = 0, "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,6 +41,7 @@ class Commit:
     part: int | None
     version: int
     path: str | None
+    schema: str
 
 
 def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
@@ -58,7 +60,6 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: list[Commit] | None = None
-        self._schemas: dict[tuple[str, str], object] = {}
 
     # -- commit log -------------------------------------------------------
     @property
@@ -68,10 +69,16 @@ class Warehouse:
     def commits(self) -> list[Commit]:
         if self._commits is None:
             log = _read_or_none(self.spark, self.log_path)
-            rows = [] if log is None else log.orderBy("version").collect()
-            self._commits = [Commit(r["layer"], r["name"], r["part"], r["version"], r["path"]) for r in rows]
+            # one row per table and partition, however long the log
+            rows = [] if log is None else log.groupBy("layer", "name", "part").agg(F.max(F.struct("version", "path", "schema")).alias("c")).collect()
+            found = [Commit(r["layer"], r["name"], r["part"], *r["c"]) for r in rows]
+            self._commits = sorted(found, key=lambda c: c.version)
         return self._commits
 
+    def candidate(self) -> Candidate:
+        """The current state with changes of its own that others do not see yet."""
+        return Candidate(self)
+
     def _next_version(self) -> int:
         c = self.commits()
         return (max(x.version for x in c) + 1) if c else 1
@@ -91,7 +98,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     # -- reads ------------------------------------------------------------
-    def read(self, layer: str, name: str, with_commit: bool = False) -> DataFrame | None:
+    def read(self, layer: str, name: str) -> DataFrame | None:
         """The current version of a table, or None if it was never written.
         Partitioned tables come back with their ``year`` column."""
         latest = self.current(layer, name)
@@ -100,18 +107,14 @@ class Warehouse:
             return None
         partitioned = any(p is not None for p in latest)
         if not paths:
-            schema = self._schemas.get((layer, name))
-            if schema is None:
-                return None
+            schema = StructType.fromJson(json.loads(next(iter(latest.values())).schema))
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if partitioned:
             reader = reader.option("basePath", self._table_dir(layer, name))
-        df = reader.parquet(*paths).drop("attempt")
+        df = reader.parquet(*paths).drop("attempt", "v")
         if partitioned:
             df = df.withColumn("year", F.col("year").cast("int"))
-        if "v" in df.columns:
-            df = df.withColumnRenamed("v", COMMIT_COL) if with_commit else df.drop("v")
         return df
 
     def read_or_empty(self, layer: str, name: str, schema) -> DataFrame:
@@ -124,46 +127,51 @@ class Warehouse:
         behind, which no commit names and which do not stand in the way of the next."""
         return f"{self._table_dir(layer, name)}/attempt={uuid.uuid4()}/v={version}"
 
-    def _log(self, layer: str, name: str, part: int | None, version: int, path: str | None, rows: int | None) -> None:
+    def _append_to_log(self, commits: list[Commit]) -> None:
+        """One file, so that readers see all of these commits or none."""
         now = dt.datetime.now()
-        row = self.spark.createDataFrame([(layer, name, part, version, path, rows, now)], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
-        self.commits().append(Commit(layer, name, part, version, path))
+        rows = [(c.layer, c.name, c.part, c.version, c.path, c.schema, now) for c in commits]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def _log(self, commits: list[Commit]) -> None:
+        self._append_to_log(commits)
+        self.commits().extend(commits)
 
-    def write(self, layer: str, name: str, df: DataFrame, part: int | None = None, count: bool = False) -> int:
+    def write(self, layer: str, name: str, df: DataFrame, part: int | None = None) -> int:
         """Write ``df`` as the next version of a table (or of one partition)
         and commit it.  Returns the version number."""
         version = self._next_version()
         base = self._new_folder(layer, name, version)
         path = base if part is None else f"{base}/year={part}"
         data = df.drop("year") if part is not None and "year" in df.columns else df
-        self._schemas[(layer, name)] = df.schema
         data.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count() if count else None
-        self._log(layer, name, part, version, path, rows)
+        self._log([Commit(layer, name, part, version, path, df.schema.json())])
         return version
 
-    def write_years(self, layer: str, name: str, df: DataFrame, years: list[int | None], after_commit=None) -> int:
+    def write_years(self, layer: str, name: str, df: DataFrame, years: list[int | None], after_commit=None, together: set[int | None] = frozenset()) -> int:
         """Write the rows of ``years`` (column ``year``) in one job, then commit
         each year on its own, in ascending order; a year without rows is
         committed empty.  ``None`` stands for the rows without a year, which have
-        a partition of their own and come last.  ``after_commit(year)`` runs after each commit.
+        a partition of their own and come last.  The years in ``together``, between
+        which rows move, are committed first and in one record.
+        ``after_commit(years)`` runs after each commit.
 
         A failure between commits leaves the earlier years committed and the
         later ones as they were."""
         version = self._next_version()
         folder = self._new_folder(layer, name, version)
-        self._schemas[(layer, name)] = df.schema
         listed = F.col("year").isin([y for y in years if y is not None])
         wanted = df.where(listed | F.col("year").isNull() if None in years else listed)
         # rebalancing keeps a year's rows together but lets a large year go to several tasks
         wanted.hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(folder)
         written = {r["year"] for r in self.spark.read.parquet(folder).select("year").distinct().collect()} if years else set()
-        for y in sorted(years, key=lambda y: (y is None, y)):
-            path = f"{folder}/year={NO_YEAR_FOLDER if y is None else y}" if y in written else None
-            self._log(layer, name, NO_YEAR if y is None else y, version, path, None)
+        ordered = sorted(years, key=lambda y: (y is None, y))
+        batches = [[y for y in ordered if y in together], *([y] for y in ordered if y not in together)]
+        for batch in filter(None, batches):
+            paths = {y: f"{folder}/year={NO_YEAR_FOLDER if y is None else y}" if y in written else None for y in batch}
+            self._log([Commit(layer, name, NO_YEAR if y is None else y, version, path, df.schema.json()) for y, path in paths.items()])
             if after_commit is not None:
-                after_commit(y)
+                after_commit(batch)
         return version
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
@@ -183,3 +191,27 @@ class Warehouse:
 
     def current_paths(self, layer: str, name: str) -> list[str]:
         return sorted(c.path for c in self.current(layer, name).values() if c.path is not None)
+
+
+class Candidate(Warehouse):
+    """A next state of a warehouse, built and checked before readers can see it.
+
+    It starts as the state current when it was made and keeps it, whatever others
+    publish; what it writes stays its own until :meth:`publish`.  Audit records and
+    rejects, which tell what happened to a load, are appended at once."""
+
+    def __init__(self, published: Warehouse):
+        super().__init__(published.spark, published.root)
+        self.published = published
+        self._commits = list(published.commits())
+        self._held_back: dict[tuple[str, str, int | None], Commit] = {}
+
+    def _log(self, commits: list[Commit]) -> None:
+        self._held_back |= {(c.layer, c.name, c.part): c for c in commits}
+        self.commits().extend(commits)
+
+    def publish(self) -> None:
+        """Make every table that the candidate wrote current, all at once."""
+        if self._held_back:
+            self.published._log(list(self._held_back.values()))
+            self._held_back = {}
