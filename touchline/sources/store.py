@@ -164,7 +164,8 @@ class Warehouse:
         wanted = df.where(listed | F.col("year").isNull() if None in years else listed)
         # rebalancing keeps a year's rows together but lets a large year go to several tasks
         wanted.hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(folder)
-        written = {r["year"] for r in self.spark.read.parquet(folder).select("year").distinct().collect()} if years else set()
+        stored = _read_or_none(self.spark, folder)  # None if no row was written
+        written = set() if stored is None else {r["year"] for r in stored.select("year").distinct().collect()}
         ordered = sorted(years, key=lambda y: (y is None, y))
         batches = [[y for y in ordered if y in together], *([y] for y in ordered if y not in together)]
         for batch in filter(None, batches):
