@@ -14,6 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,17 +45,20 @@ def terms_of(word: str) -> list[str]:
 
 
 class TermCounter(dict):
-    """Ids of a model's terms in each word, worked out once per word."""
+    """Ids of a model's terms in each word, worked out once per word.  A term's id is the
+    place of its 64-bit hash, as Spark computes it, among those of all terms."""
 
     LIMIT = 150_000
 
-    def __init__(self, ids: dict[str, int]):
-        self.ids = ids
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = hashes
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= self.LIMIT:
             self.clear()
-        value = self[word] = tuple(self.ids[t] for t in terms_of(word) if t in self.ids)
+        wanted = np.array([xxhash.xxh64_intdigest(t.encode(), 42) for t in terms_of(word)], np.uint64).view(np.int64)
+        at = np.searchsorted(self.hashes, wanted)
+        value = self[word] = tuple(i for i, h in zip(at.tolist(), wanted) if i < len(self.hashes) and self.hashes[i] == h)
         return value
 
     def count(self, text: str) -> Counter:
@@ -68,8 +72,8 @@ class NeighbourIndex:
 
     SCALE = (1 << 16) - 1
 
-    def __init__(self, terms: list[str], idf: np.ndarray, examples: pa.Table, rate: float):
-        self.ids = {t: i for i, t in enumerate(terms)}
+    def __init__(self, terms: np.ndarray, idf: np.ndarray, examples: pa.Table, rate: float):
+        self.terms = terms
         self.idf, self.rate = idf, rate
         self.doc_ids, self.labels = (examples.column(c).to_numpy() for c in ("doc_id", "label"))
         held, counts = (examples.column(c).combine_chunks() for c in ("terms", "counts"))
@@ -137,7 +141,7 @@ class NeighbourIndex:
 
 
 def _vocabulary(examples: DataFrame, positives: int, total: int) -> pa.Table:
-    """(term, n, telling): every word of the examples, and the word beginnings that
+    """(hash, n, telling) by hash: every word of the examples, and the word beginnings that
     speak for the label.  A term does so if most examples with it are positive, and
     more of them than chance allows for one of so many terms (log-likelihood ratio)."""
 
@@ -156,7 +160,8 @@ def _vocabulary(examples: DataFrame, positives: int, total: int) -> pa.Table:
     ratio = 2 * (part("n1", share) + part("n0", 1 - share))
     least = 2 * math.log(max(counted.count(), 1) / 0.05)
     telling = (F.col("n1") > both * max(share, 0.5)) & (ratio >= least)
-    return counted.select("term", both.alias("n"), telling.alias("telling")).where(F.col("telling") | F.col("term").endswith("$")).toArrow().sort_by("term")
+    kept = counted.where(telling | F.col("term").endswith("$"))
+    return kept.select(F.xxhash64("term").alias("hash"), both.alias("n"), telling.alias("telling")).toArrow().sort_by("hash")
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_examples: int = MOST_EXAMPLES) -> NeighbourIndex:
@@ -175,13 +180,14 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_examp
     total, positives = examples.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not positives or positives == total:
         rate = positives / total if total else 0.0
-        return NeighbourIndex([], np.zeros(0), pa.Table.from_pylist([], EXAMPLES), rate)
+        return NeighbourIndex(np.zeros(0, np.int64), np.zeros(0), pa.Table.from_pylist([], EXAMPLES), rate)
     vocabulary = _vocabulary(examples, positives, total)
-    terms = vocabulary.column("term").to_pylist()
-    ids = {t: i for i, t in enumerate(terms)}
+    terms = vocabulary.column("hash").to_numpy()
+
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def start():
-        counter = TermCounter(ids)
+        counter = TermCounter(shared.value)
 
         def compute(part: pa.RecordBatch) -> list:
             counts = [counter.count(text or "") for text in part.column("text").to_pylist()]
@@ -204,7 +210,7 @@ def score(docs: DataFrame, index: NeighbourIndex, id_col: str = "doc_id", text_c
 
     def start():
         model = shared.value
-        counter = TermCounter(model.ids)
+        counter = TermCounter(model.terms)
 
         def compute(part: pa.RecordBatch) -> list:
             found = model.score([counter.count(text or "") for text in part.column("text").to_pylist()])
@@ -223,7 +229,7 @@ def rows_below(docs: DataFrame, index: NeighbourIndex, threshold: float = 0.5, t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        counter = TermCounter(model.ids)
+        counter = TermCounter(model.terms)
         for batch in batches:
             for part in slices(batch, text_col):
                 found = model.score([counter.count(text or "") for text in part.column(text_col).to_pylist()])
