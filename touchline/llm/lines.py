@@ -27,16 +27,19 @@ def _window_hashes(lines: Column) -> Column:
 
 
 def repeated_spans(spread: DataFrame) -> DataFrame:
-    """(doc_id, spans) for documents with repeated windows: the covered lines as
-    merged spans [start, end), in order.  `spread` holds doc_id and lines."""
-    windows = spread.select("doc_id", F.posexplode(_window_hashes(F.col("lines")))).where("col is not null").select("doc_id", "pos", "col.h1", "col.h2")
-    firsts = windows.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("pos").alias("n")).where("n > 1")
-    later = windows.join(firsts, ["h1", "h2"]).where(~F.struct("doc_id", "pos").eqNullSafe(F.col("first"))).select("doc_id", "pos")
-    in_order = W.partitionBy("doc_id").orderBy("pos")
+    """(doc_id, content, spans) for texts with repeated windows: the covered lines as
+    merged spans [start, end), in order.  `spread` holds doc_id, lines and content, a
+    hash that tells apart the texts of one id."""
+    text = ["doc_id", "content"]
+    place = F.struct(*text, "pos")
+    windows = spread.select(*text, F.posexplode(_window_hashes(F.col("lines")))).where("col is not null").select(*text, "pos", "col.h1", "col.h2")
+    firsts = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("pos").alias("n")).where("n > 1")
+    later = windows.join(firsts, ["h1", "h2"]).where(~place.eqNullSafe(F.col("first"))).select(*text, "pos")
+    in_order = W.partitionBy(*text).orderBy("pos")
     gap = F.coalesce(F.col("pos") > F.lag("pos").over(in_order) + WINDOW, F.lit(True))
     runs = later.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(in_order))
-    runs = runs.groupBy("doc_id", "run").agg(F.min("pos").alias("start"), (F.max("pos") + WINDOW).alias("end"))
-    return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    runs = runs.groupBy(*text, "run").agg(F.min("pos").alias("start"), (F.max("pos") + WINDOW).alias("end"))
+    return runs.groupBy(*text).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _kept_lines(lines: Column, spans: Column) -> Column:
@@ -58,13 +61,15 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     a smaller id, or further up in the same text.  Windows of blank lines do not
     count.  Windows are judged on the input, so overlapping ones remove every line
     that they cover.  Texts of fewer than three lines, NULL and empty texts stay as
-    they are.  A NULL id comes first in order.  Rows that repeat an id must repeat
-    its text as well; they lose the same lines, and none to each other.
+    they are.  A NULL id comes first in order.  Different texts under one id, or
+    without an id, are texts of their own, in the order of their hashes.  Rows that
+    repeat both id and text lose the same lines, and none to each other.
     """
-    split = F.split("text", "\n", -1)
-    found = repeated_spans(id_and_text(docs, id_col, text_col).select("doc_id", split.alias("lines")))
+    split, content = F.split("text", "\n", -1), F.xxhash64("text").alias("content")
+    found = repeated_spans(id_and_text(docs, id_col, text_col).select("doc_id", content, split.alias("lines")))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    joined = rows.join(found.withColumnRenamed("doc_id", "at_id"), F.col("doc_id").eqNullSafe(F.col("at_id")), "left")
+    found = found.withColumnRenamed("doc_id", "at_id")
+    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.xxhash64("text") == F.col("content")), "left")
     spans = F.col("spans")
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return joined.select(
