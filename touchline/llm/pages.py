@@ -39,16 +39,35 @@ URL = re.compile(r"(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^?#]*)", re
 
 
 def is_furniture(name: str, rest: str) -> bool:
-    words = (w for m in MARK.finditer(rest) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower()))
-    return name in FURNITURE or name not in ARTICLE and name not in ("html", "body") and any(w in FURNITURE_WORDS for w in words)
+    words = (w for m in MARK.finditer(rest) for w in "".join(filter(None, m.groups())).lower().split())
+    return name in FURNITURE or name not in ("html", "body", "main") and any(w in FURNITURE_WORDS for w in words)
+
+
+def ends_of(tags: list[re.Match]) -> tuple[dict[int, int], set[str]]:
+    """The number of the tag that ends each element, by the number of its first tag,
+    and the names of elements that are somewhere left open."""
+    ends: dict[int, int] = {}
+    unclosed: dict[str, list[int]] = {}
+    for i, m in enumerate(tags):
+        name = (m["name"] or "").lower()
+        if name and not m["end"]:
+            unclosed.setdefault(name, []).append(i)
+        elif unclosed.get(name):
+            ends[unclosed[name].pop()] = i
+    return ends, {name for name, starts in unclosed.items() if starts}
 
 
 def lines_of(page: str) -> list[tuple[str, str]]:
     """(text, kind) for each block of text of a page in order; kind is "article",
-    "furniture" or "" where the markup does not tell."""
+    "furniture" or "" where the markup does not tell.
+
+    An article inside furniture, such as a card in a sidebar, is furniture.  Only where
+    elements like the surrounding one are left open does an article end it."""
     lines: list[tuple[str, str]] = []
     parts: list[str] = []
-    articles, furniture, depth, at = 0, "", 0, 0
+    tags = list(PIECE.finditer(page))
+    ends, unclosed = ends_of(tags)
+    articles, furniture, last, at = 0, "", 0, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -56,29 +75,23 @@ def lines_of(page: str) -> list[tuple[str, str]]:
         if text:
             lines.append((text, "furniture" if furniture else "article" if articles else ""))
 
-    for m in PIECE.finditer(page):
+    for i, m in enumerate(tags):
         parts.append(page[at : m.start()])
         at = m.end()
         name = (m["name"] or "").lower()
         if not name:
             continue
-        if name in INLINE and not (furniture or is_furniture(name, m["rest"])):
+        starts = not m["end"] and name not in VOID and is_furniture(name, m["rest"]) and not (articles and name == "header")
+        if name in INLINE and not starts and not (furniture and i == last):
             parts.append(" " if name == "br" else "")
             continue
-        if not (furniture and name in INLINE and name != furniture):
-            close()
-        if m["end"]:
-            if name == furniture:
-                depth -= 1
-                furniture = furniture if depth else ""
-            elif name in ARTICLE and articles:
-                articles -= 1
-        elif name in ARTICLE:
-            articles, furniture, depth = articles + 1, "", 0  # an article ends an unclosed menu
-        elif name == furniture:
-            depth += 1
-        elif not furniture and name not in VOID and is_furniture(name, m["rest"]) and not (articles and name == "header"):
-            furniture, depth = name, 1
+        close()
+        if furniture and i == last:
+            furniture = ""
+        elif name in ARTICLE and not starts and (not furniture or furniture in unclosed):
+            articles, furniture = (max(articles - 1, 0), furniture) if m["end"] else (articles + 1, "")
+        elif starts and not furniture:
+            furniture, last = name, ends.get(i, len(tags))
     parts.append(page[at:])
     close()
     return lines
