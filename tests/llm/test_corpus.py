@@ -5,11 +5,12 @@ import random
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from touchline.llm import blocks, bpe, contamination, lines, pages, passages, repetition, simhash, substrings, toxicity
 from touchline.llm.jobs import word_tokenizer
-from touchline.llm.toolcalls import link_tool_calls
+from touchline.llm.toolcalls import call_levels, link_tool_calls
 
 SCHEMA = "doc_id long, text string, block int, score string"
 
@@ -81,6 +82,25 @@ def test_lines_lose_repeated_windows(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, "a\nb\nc\nd", 0), (2, "x\ny", 4), (3, "b\nc", 0), (4, None, 0), (5, "", 0), (6, "q", 6), (6, "q", 6)], key=str)
 
 
+def test_lines_of_texts_that_share_an_id_or_have_none(spark):
+    pick = random.Random(8)  # made-up lines; a third of the rows have no id, others share one
+    rows = [(pick.choice([None, 1, 2, 3, i]), "\n".join(pick.choices("abcd ", k=pick.randrange(12)))) for i in range(4, 60)]
+    rows += [*rows[:5], (None, "u v w\na\nb"), (None, None), (None, "")]
+    signed = lambda t: (h := xxhash.xxh64_intdigest(t.encode(), 42)) - (h >> 63 << 64)
+    seen, expected = set(), {}
+    for doc, text in sorted({r for r in rows if r[1] is not None}, key=lambda r: (r[0] is not None, r[0], signed(r[1]))):
+        split, gone = text.split("\n"), set()
+        for at in range(len(split) - 2):
+            window = tuple(split[at : at + 3])
+            if "".join(window).strip():
+                gone |= {at, at + 1, at + 2} if window in seen else set()
+                seen.add(window)
+        expected[doc, text] = "\n".join(x for k, x in enumerate(split) if k not in gone)
+    kept = lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter((r.row.doc_id, r.row.text, r.text) for r in kept) == Counter((d, t, expected.get((d, t))) for d, t in rows)
+    assert sum(r.n_removed for r in kept) > 50
+
+
 def test_near_duplicates_reach_over_links(docs, texts):
     prints = [simhash.fingerprint((t or "").encode(), 4) & simhash.ALL_BITS for t in texts]
     group = list(range(len(prints)))
@@ -147,6 +167,35 @@ def test_main_text_of_pages(spark):
     assert got == {1: "First& story here", 2: "Second story", 3: "T\n1 < 2\nafter", 4: ""}
 
 
+def test_cards_and_comments_are_no_main_text(spark):
+    rows = [
+        (1, "http://a.example/1", "<aside>More<article><p>Card</p></article></aside><article><p>Story</p><article class='comment'>Nice!</article><p>End</p></article>"),
+        (2, "http://b.example/1", "<div class='market-share'><p>Shares rose.</p></div><div class='share box'>Send</div>"),
+        (3, "http://c.example/1", "<nav><a>Home</a><article><p>Story</p></article>"),  # the menu is left open
+        (4, "http://d.example/1", "<div>Log in</div><h1>One</h1><p>first</p><div>Imprint</div>"),
+        (5, "http://d.example/2", "<div>Log in</div><h1>Two</h1><p>second</p><div>Imprint</div>"),
+    ]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "Story\nEnd", 2: "Shares rose.", 3: "Story", 4: "One\nfirst", 5: "Two\nsecond"}
+
+
+def test_call_levels_equal_a_plain_ordering(spark):
+    pick = random.Random(6)  # invented calls: chain, ladder, circle with followers, unknown call, and random uses
+    uses = {(1, f"c{i}"): [f"c{i - 1}"] if i else [] for i in range(300)}
+    uses |= {(2, f"c{i}"): [f"c{k}" for k in (i - 1, i - 2) if k >= 0] for i in range(8)}
+    uses |= {(3, "a"): ["b"], (3, "b"): ["c"], (3, "c"): ["a", "e"], (3, "d"): ["a"], (3, "e"): [], (3, "f"): ["none"], (3, "g"): ["f", "e"], (3, "h"): ["h"]}
+    uses |= {(4, f"c{i}"): [f"c{pick.randrange(i)}" for _ in range(pick.randrange(4))] if i else [] for i in range(60)}
+    expected, size = {}, -1
+    while len(expected) > size:
+        size = len(expected)
+        for (conv, call), used in uses.items():
+            if all((conv, u) in expected for u in used):
+                expected[conv, call] = max((expected[conv, u] + 1 for u in used), default=0)
+    calls = [(*k, " ".join(f"${{{u}}}" for u in used) if used else None) for k, used in uses.items()]
+    got = call_levels(spark.createDataFrame([*calls, calls[5]], "conv_id long, call_id string, arguments string")).collect()
+    assert {(r.conv_id, r.call_id): r.level for r in got} == expected and len(got) == len(expected)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # invented calls: b uses a; c and d use each other; e has a wrong type; z was never called
     calls = [(1, "b", 1, "f", '{"q":"${a}"}'), (1, "a", 2, "f", '{"z":1,"q":"x"}'), (1, "c", 3, "f", '{"q":"${d}"}'), (1, "d", 4, "f", '{"q":"${c}"}'), (1, "e", 5, "f", '{"q":5}'), (1, "g", 6, "h", "{}"), (None, "a", 1, "f", "{}")]

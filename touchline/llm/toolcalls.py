@@ -8,6 +8,7 @@ as canonical JSON."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 #: How arguments name the result of another call of the same conversation.
@@ -19,19 +20,32 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT
 def call_levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): 0 for calls that use no other, else one more than the
     highest level they use.  Calls in a circle, or that use an unknown call, get none.
-    Takes as many rounds as the longest chain of uses, over the calls still open."""
-    uses = calls.select("conv_id", "call_id", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE)))).alias("used"))
-    uses = uses.distinct().checkpoint()
+
+    Every call holds its longest known ways down to calls still open.  In each round a
+    way that ends at a call with a single way onward is joined to it, so that ways
+    double in length: a chain of n calls takes about log2(n) rounds.  Only calls that
+    use several others of different levels, one above another, add a round each.
+    """
     keys = ["conv_id", "call_id"]
-    known = calls.select(*keys).distinct()
-    placed = known.join(uses, keys, "left_anti").withColumn("level", F.lit(0)).checkpoint()
-    newest, level = placed, 0
-    while not newest.isEmpty():
-        level += 1
-        uses = uses.join(newest.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"], "left_anti").checkpoint()
-        newest = known.join(placed, keys, "left_anti").join(uses, keys, "left_anti").withColumn("level", F.lit(level)).checkpoint()
-        placed = placed.union(newest)
-    return placed
+    used = F.explode_outer(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE))))
+    ways = calls.select(*keys, used.alias("used")).distinct().withColumn("steps", F.col("used").isNotNull().cast("bigint"))
+    done = -1
+    while True:
+        # `used` is NULL where a way has reached the ground; `open` counts the others
+        ways = ways.withColumn("open", F.count("used").over(W.partitionBy(*keys))).checkpoint()
+        levels = ways.where("open = 0")
+        before, done = done, levels.count()
+        if done == before:
+            return levels.select(*keys, F.col("steps").alias("level"))
+        onward = ways.where("open <= 1").select("conv_id", F.col("call_id").alias("used"), F.col("used").alias("next"), F.col("steps").alias("more"))
+        joined = ways.join(onward, ["conv_id", "used"], "left")
+        # ways round a circle grow until they overflow to NULL, and stay open
+        ways = joined.select(
+            *keys,
+            F.when(F.col("more").isNull(), F.col("used")).otherwise(F.col("next")).alias("used"),
+            F.try_add("steps", F.coalesce("more", F.lit(0))).alias("steps"),
+        )
+        ways = ways.groupBy(*keys, "used").agg(F.max("steps").alias("steps"))
 
 
 def faulty_arguments(calls: DataFrame, schemas: DataFrame) -> DataFrame:
