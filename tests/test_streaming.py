@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.plans.silver import build_silver
 from touchline.plans.warehouse import RunContext, silver_load, silver_tables
 from touchline.sources.store import Warehouse
-from touchline.streaming.game_events import apply_batch, merge_latest, start_game_events_stream, streamed_silver
+from touchline.streaming.game_events import apply_batch, merge_latest, start_game_events_stream
 
 from rawrows import base_raw, raw_frame
 
@@ -45,8 +45,22 @@ def test_stream_with_restart_equals_batch_cleaning(spark, scratch_dir):
     start_game_events_stream(spark, f"{source}/*", wh, parents, checkpoint, "run-1").awaitTermination()
     raw["game_events"] = events
     batch = build_silver(raw).clean["game_events"]
-    assert sorted(streamed_silver(wh).collect()) == sorted(batch.collect())
+    assert sorted(silver_tables(wh)["game_events"].collect()) == sorted(batch.collect())
     apply_batch(wh, parents, events.where("_row_id > 3"), "run-1")  # as after a failure before the batch was recorded
-    assert sorted(streamed_silver(wh).collect()) == sorted(batch.collect())
+    assert sorted(silver_tables(wh)["game_events"].collect()) == sorted(batch.collect())
     log = wh.read_appended("meta", "etl_rejected").where("table_name = 'game_events'")
     assert sorted((r.source_row_id, r.rule_id) for r in log.collect()) == [(2, "E06"), (4, "E07")]
+
+
+def test_streamed_rows_join_a_loaded_table(spark, scratch_dir):
+    raw = base_raw(spark)
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    silver_load(wh, raw, RunContext())
+    event = {"game_id": "101", "type": "Goals", "club_id": "3"}
+    first = raw_frame(spark, "game_events", [event | {"game_event_id": "e2", "minute": "50", "_row_id": 9}, event | {"game_event_id": "e9", "minute": "60", "_row_id": 8}])
+    late = raw_frame(spark, "game_events", [event | {"game_event_id": "e2", "minute": "70", "_row_id": 7}, event | {"game_event_id": "e9", "minute": "80", "_row_id": 10}])
+    for batch in (first, late, late):
+        apply_batch(wh, silver_tables(wh), batch, "run-1")
+    # a new reader finds the loaded event, the one replaced by the stream, and the new one
+    stored = silver_tables(Warehouse(spark, f"{scratch_dir}/wh"))["game_events"]
+    assert {r.game_event_id: r.minute for r in stored.collect()} == {"e1": 10, "e2": 50, "e9": 80}

@@ -1,10 +1,11 @@
 """Keep silver game events current from a stream of raw event rows.
 
 Each micro-batch is cleaned with the batch rules against static cleaned
-parents (games, clubs, players) and merged into the silver table by key, the
-row with the greatest ``_row_id`` winning within and across batches.  The merge
-is idempotent, so a batch that Spark replays after a failure changes nothing,
-and progress lives in the query's checkpoint on shared storage.
+parents (games, clubs, players) and merged into silver ``game_events`` by key, the
+row with the greatest ``_row_id`` winning within and across batches.  Silver rows
+have no arrival number, so a table beside them keeps it; both become current
+together.  The merge is idempotent, so a batch that Spark replays after a failure
+changes nothing, and progress lives in the query's checkpoint on shared storage.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from touchline.sources.raw import raw_schema
 from touchline.sources.store import Warehouse
 
 TABLE = "game_events"
-STREAM_TABLE = "game_events_stream"
+ARRIVALS = "game_events_arrivals"
+#: Arrival number of rows that no stream has brought: any streamed row replaces them.
+LOADED = -1
 
 
 def merge_latest(target: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,9 +53,16 @@ def apply_batch(wh: Warehouse, parents: dict[str, DataFrame], batch: DataFrame,
         rejects = rejects.join(mine, "source_row_id", "left_anti")
     append_rejects(wh, rejects, run_id, dt.datetime.now())
     valid, _ = split_valid(staged)
-    latest = dedup_keep_last(valid.select(*entity.columns, ROW_ID), list(entity.keys))
-    nxt = merge_latest(wh.read("silver", STREAM_TABLE), latest.select(*entity.columns, ROW_ID), list(entity.keys))
-    wh.write("silver", STREAM_TABLE, nxt.checkpoint(eager=True))
+    keys = list(entity.keys)
+    latest = dedup_keep_last(valid.select(*entity.columns, ROW_ID), keys).select(*entity.columns, ROW_ID)
+    state = wh.candidate()
+    stored, arrivals = state.read("silver", TABLE), state.read("silver", ARRIVALS)
+    if stored is not None:
+        stored = stored.withColumn(ROW_ID, F.lit(LOADED).cast("long")) if arrivals is None else stored.join(arrivals, keys, "left").fillna(LOADED, [ROW_ID])
+    merged = merge_latest(stored, latest, keys).checkpoint(eager=True)
+    state.write("silver", TABLE, merged.select(*entity.columns))
+    state.write("silver", ARRIVALS, merged.select(*keys, ROW_ID))
+    state.publish()
 
 
 def start_game_events_stream(
@@ -79,8 +89,3 @@ def start_game_events_stream(
         .trigger(availableNow=True)
         .start()
     )
-
-
-def streamed_silver(wh: Warehouse) -> DataFrame | None:
-    df = wh.read("silver", STREAM_TABLE)
-    return None if df is None else df.select(*ENTITIES[TABLE].columns)
