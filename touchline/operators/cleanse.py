@@ -84,6 +84,14 @@ def lookup(
     return df.withColumn(probe_col, probe).join(p, on=probe_col, how="left").drop(probe_col)
 
 
+def broadcast_if_few(members: DataFrame, most: int = 100_000) -> DataFrame:
+    """``members`` marked for broadcast if it has at most ``most`` rows, which are
+    counted.  A join on a column with a few heavy values, such as an event type, then
+    needs no shuffle that would send each value to one task.  Larger tables are left
+    to a shuffled join, whose heavy partitions adaptive execution splits."""
+    return F.broadcast(members) if members.limit(most + 1).count() <= most else members
+
+
 def dedup_keep_last(df: DataFrame, keys: list[str], order: str = ROW_ID) -> DataFrame:
     """One row per key: the row with the greatest ``order`` wins.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.calendar import year_of_key
 from touchline.operators.checks import duplicate_keys
+from touchline.operators.cleanse import broadcast_if_few
 from touchline.operators.keys import dense_number
 from touchline.operators.merge import ACTION, INSERT, UPDATE, insert_missing, upsert, upsert_changed
 from touchline.plans import gold as G
@@ -238,7 +239,7 @@ def gold_load(wh: Warehouse, ctx: RunContext) -> DataFrame:
         "dim_player": lambda d: G.build_dim_player(silver["players"]),
         "dim_referee": lambda d: G.build_dim_referee(silver["games"]),
         "dim_event_type": lambda d: G.build_dim_event_type(silver["game_events"]),
-        "dim_game": lambda d: G.build_dim_game(silver["games"], d["dim_competition"], d["dim_referee"], d["dim_club"]),
+        "dim_game": lambda d: G.build_dim_game(silver["games"], d["dim_competition"], broadcast_if_few(d["dim_referee"]), broadcast_if_few(d["dim_club"])),
     }
     for table in DIMENSION_ORDER:
         with audit.step(table) as counts:
@@ -247,6 +248,7 @@ def gold_load(wh: Warehouse, ctx: RunContext) -> DataFrame:
             counts.update(read=read, transformed=n, discarded=0, inserted=n)
             out.append((table, read, n))
     d = dims()
+    d |= {t: broadcast_if_few(d[t]) for t in ("dim_club", "dim_event_type")}
     fact_builders = {
         "fact_event": lambda: G.build_fact_event(silver["game_events"], d["dim_game"], d["dim_club"], d["dim_event_type"], d["dim_player"]),
         "fact_performance": lambda: G.build_fact_performance(silver["appearances"], d["dim_game"], d["dim_player"], d["dim_club"]),
