@@ -2,6 +2,7 @@
 against values worked out by hand and against plain Python."""
 
 import datetime as dt
+import hashlib
 from decimal import Decimal
 from fractions import Fraction
 import math
@@ -14,7 +15,8 @@ from touchline.functions.numeric import round_div
 from touchline.plans import aggregates as A
 from touchline.plans import analytics as D
 from touchline.plans import gold as G
-from touchline.plans.silver import build_silver
+from touchline.plans import validation as V
+from touchline.plans.silver import ENTITIES, ORDER, build_silver
 
 from rawrows import base_raw
 
@@ -132,3 +134,33 @@ def test_served_event_counts_equal_counts_over_the_fact(spark):
     assert sorted(Q.events_per_band_from_counts(counts).collect()) == sorted(Q.events_per_band(fe).collect())
     dc = gold["dim_competition"]
     assert Q.events_per_competition_from_counts(counts, dc).collect() == Q.events_per_competition(fe, dc).collect()
+
+
+def test_members_and_valuations(spark):
+    competition = spark.createDataFrame([("L1", "League", "first_tier", "Aland", "europa")], "competition_id string, name string, type string, country_name string, confederation string")
+    assert G.build_dim_competition(competition).first().asDict() == {"competition_id": "L1", "name": "League", "type": "first_tier", "country": "Aland", "confederation": "europa"}
+    player = spark.createDataFrame([(10, "P", "Attack", "Left Winger", dt.date(2000, 1, 2), "Aland", "left", 180, 1)], "player_id int, name string, position string, sub_position string, date_of_birth date, country_of_citizenship string, foot string, height_in_cm smallint, current_club_id int")
+    members = G.build_dim_player(player)
+    assert members.first().asDict() == {
+        "player_id": 10, "name": "P", "position": "Attack", "sub_position": "Left Winger", "date_of_birth": dt.date(2000, 1, 2), "citizenship": "Aland", "foot": "left", "height_cm": 180,
+    }
+    names = [("Ana",), ("ana",), ("Ána",), ("Ana",), (None,)]
+    assert sorted(r.referee for r in G.build_dim_referee(spark.createDataFrame(names, "referee string")).collect()) == ["Ana", "ana", "Ána"]
+    assert sorted(r.event_type for r in G.build_dim_event_type(spark.createDataFrame(names, "type string")).collect()) == ["Ana", "ana", "Ána"]
+    valued = [(10, dt.date(2020, 8, 1), 1, Decimal("5.00"), "real"), (10, dt.date(2020, 8, 2), 77, None, "sintetico"), (10, dt.date(2020, 8, 3), None, Decimal("6.00"), "real"), (99, dt.date(2020, 8, 1), 1, Decimal("7.00"), "real")]
+    valued = spark.createDataFrame(valued, "player_id int, valuation_date date, current_club_id int, market_value_in_eur decimal(14,2), origin string")
+    fact = G.build_fact_valuation(valued, members, spark.createDataFrame([(1,)], "club_id int"))
+    assert sorted(map(tuple, fact.collect())) == [(10, 20200801, 1, Decimal("5.00"), False), (10, 20200802, None, None, True), (10, 20200803, None, Decimal("6.00"), False)]
+
+
+def test_checksums_cover_real_rows_in_plain_text(spark):
+    silver = {t: spark.createDataFrame([], ENTITIES[t].schema) for t in ORDER}
+    valuation = {"player_id": 10, "valuation_date": dt.date(2020, 8, 1), "current_club_id": None, "market_value_in_eur": Decimal("1500000"), "origin": "real"}
+    columns = ENTITIES["player_valuations"].columns
+    rows = [valuation, valuation | {"player_id": 11}, valuation | {"player_id": 12, "origin": "sintetico"}]
+    silver["player_valuations"] = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], ENTITIES["player_valuations"].schema)
+    text = {"player_id": "10", "valuation_date": "2020-08-01", "market_value_in_eur": "1500000.00"}
+    lines = ["|".join((text | {"player_id": p}).get(c, "\\N") for c in columns if c not in ("origin", "synthetic_batch")) for p in ("10", "11")]
+    expected = sum(int(hashlib.md5(line.encode()).hexdigest()[:8], 16) for line in lines)
+    got = {r.table_name: (r.rows, r.checksum) for r in V.table_checksum(silver).collect()}
+    assert got == {t: (0, 0) for t in ORDER} | {"player_valuations": (2, expected)}
