@@ -10,7 +10,7 @@ storage on a cluster) and report on it.
 from __future__ import annotations
 
 import uuid
-from functools import cache
+from functools import cache, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,9 @@ from touchline.plans import analytics as D
 from touchline.plans import careers
 from touchline.plans import expansion as X
 from touchline.plans import gold as G
+from touchline.plans import history
 from touchline.plans import lifecycle as L
-from touchline.plans import matches
+from touchline.plans import matches, profiling, ratings
 from touchline.plans import serving as Q
 from touchline.plans import validation as V
 from touchline.plans.audit import audit_records
@@ -379,6 +380,46 @@ def valuation_trend(spark: SparkSession, folder: str) -> DataFrame:
     return careers.valuation_trend(_pipeline(spark, folder).gold["fact_valuation"])
 
 
+def player_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals for and against each player's side while they were on the pitch."""
+    p = _pipeline(spark, folder)
+    return matches.player_plus_minus(p.gold["dim_game"], p.gold["fact_performance"], p.silver["game_events"])
+
+
+def transfer_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Players who joined and left each club in a season, and their market value."""
+    gold = _pipeline(spark, folder).gold
+    return careers.transfer_balance(gold["fact_performance"], gold["fact_valuation"])
+
+
+def club_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of each club in a season, comparable between leagues."""
+    return ratings.club_strength(_pipeline(spark, folder).gold["dim_game"])
+
+
+def undervalued_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Market value of regular players against what is usual for their output."""
+    gold = _pipeline(spark, folder).gold
+    return ratings.undervalued_players(gold["dim_player"], gold["fact_performance"], gold["fact_valuation"])
+
+
+def profile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What every source column of the landed tables holds."""
+    return profiling.profile_raw_tables(read_raw_tables(spark, folder))
+
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores a history table for competitions, clubs and players, and reports every
+    version of their members."""
+    raw, wh = read_raw_tables(spark, folder), scratch_warehouse(spark)
+    silver = build_silver(raw, materialize=_reused)
+    reports = []
+    for table in history.HISTORIES:
+        wh.write("history", table, history.member_versions(table, silver.staged[table], raw[table]))
+        reports.append(history.history_report(table, wh.read("history", table)))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # -- expansion ----------------------------------------------------------------------
 
 def _templates(silver) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Views of players over time: spells at clubs and changes of market value."""
+"""Views of players over time: spells at clubs, moves between clubs and changes of
+market value."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.calendar import calendar_season_of_key
+
 
 def player_club_spells(fact_performance: DataFrame) -> DataFrame:
     """Unbroken runs of a player's appearances for one club, numbered in order.  A
@@ -33,3 +36,28 @@ def valuation_trend(fact_valuation: DataFrame) -> DataFrame:
         before.alias("prev_value_eur"),
         (F.col("market_value_eur") - before).alias("change_eur"),
     )
+
+
+def transfer_balance(fact_performance: DataFrame, fact_valuation: DataFrame) -> DataFrame:
+    """Players who came to and left each club in a season, and what they were worth on
+    the day of their first game for the new club.  A move is the step from one spell to
+    the next, loans and returns included; one without a known value adds 0."""
+    in_order = Window.partitionBy("player_id").orderBy("spell")
+    moves = player_club_spells(fact_performance).select(
+        "player_id", F.col("first_date_key").alias("date_key"), F.lag("club_id").over(in_order).alias("left"), F.col("club_id").alias("joined")
+    ).where("left is not null")
+    valued = fact_valuation.where(~F.col("is_synthetic") & F.col("market_value_eur").isNotNull()).select("player_id", "date_key", F.col("market_value_eur").alias("value"))
+    # Rows of one day are peers, so a valuation of the day itself counts.
+    until = Window.partitionBy("player_id").orderBy("date_key")
+    dated = moves.unionByName(valued, allowMissingColumns=True)
+    dated = dated.withColumn("value", F.last("value", ignorenulls=True).over(until)).where("joined is not null")
+
+    value, none = F.coalesce("value", F.lit(0).cast("decimal(14,2)")), F.lit(0).cast("decimal(14,2)")
+    side = lambda club, came: F.struct(
+        F.col(club).alias("club_id"), F.lit(int(came)).alias("came"), (value if came else none).alias("value_in"), (none if came else value).alias("value_out")
+    )
+    sides = dated.select(calendar_season_of_key("date_key").alias("season"), F.inline(F.array(side("joined", True), side("left", False))))
+    sums = sides.groupBy("club_id", "season").agg(
+        F.sum("came").alias("arrivals"), F.sum(1 - F.col("came")).alias("departures"), F.sum("value_in").alias("value_in"), F.sum("value_out").alias("value_out")
+    )
+    return sums.withColumn("balance", F.col("value_in") - F.col("value_out"))

@@ -1,10 +1,16 @@
-"""Views of single games and short runs of them: form, referees, line-ups and scores."""
+"""Views of single games and short runs of them: form, referees, line-ups, scores and
+goals while a player was on the pitch."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.plans.silver import REAL
+
+#: Stoppage time arrives without a minute; such events count as after all others.
+STOPPAGE_MINUTE = 131
+
 
 def _real(table: DataFrame) -> DataFrame:
     return table.where(~F.col("is_synthetic"))
@@ -80,3 +86,28 @@ def score_reconciliation(dim_game: DataFrame, fact_event: DataFrame, fact_perfor
     goals = _real(dim_game).select("game_id", score).join(events, "game_id", "left").join(players, "game_id", "left")
     same = lambda name: F.coalesce(F.col(name) == F.col("score_goals"), F.lit(True))
     return goals.select("game_id", "score_goals", "event_goals", "player_goals", (same("event_goals") & same("player_goals")).alias("agrees"))
+
+
+def player_plus_minus(dim_game: DataFrame, fact_performance: DataFrame, game_events: DataFrame) -> DataFrame:
+    """Goals that each player's side scored and conceded while they were on the pitch,
+    per season.  Substitutions tell when a player came on and went off.  The goals of a
+    game are counted by minute and club and travel as one short list to its players."""
+    events = game_events.where(F.col("origin") == REAL).withColumn("minute", F.coalesce("minute", F.lit(STOPPAGE_MINUTE)))
+    changed = lambda player, on: F.struct(F.col(player).alias("player_id"), F.lit(on).alias("on"))
+    changes = events.where("type = 'Substitutions'").select("game_id", "minute", F.inline(F.array(changed("player_in_id", True), changed("player_id", False))))
+    spells = changes.where("player_id is not null").groupBy("game_id", "player_id").agg(
+        F.min(F.when(F.col("on"), F.col("minute"))).alias("came_on"), F.min(F.when(~F.col("on"), F.col("minute"))).alias("went_off")
+    )
+    goals = events.where("type = 'Goals'").groupBy("game_id", "minute", F.col("club_id").alias("club")).agg(F.count("*").alias("n"))
+    goals = goals.groupBy("game_id").agg(F.collect_list(F.struct("minute", "club", "n")).alias("goals"))
+
+    played = _real(fact_performance).select("game_id", "player_id", "club_id").join(dim_game.select("game_id", "season"), "game_id")
+    played = played.join(spells, ["game_id", "player_id"], "left").join(goals, "game_id", "left")
+
+    def seen(own: bool):
+        on_pitch = lambda g: (g["minute"] >= F.coalesce("came_on", F.lit(0))) & (F.col("went_off").isNull() | (g["minute"] < F.col("went_off")))
+        counted = F.filter("goals", lambda g: on_pitch(g) & ((g["club"] == F.col("club_id")) == F.lit(own)))
+        return F.coalesce(F.aggregate(counted, F.lit(0).cast("bigint"), lambda total, g: total + g["n"]), F.lit(0))
+
+    sums = played.groupBy("player_id", "season").agg(F.count("*").alias("appearances"), F.sum(seen(True)).alias("goals_for"), F.sum(seen(False)).alias("goals_against"))
+    return sums.withColumn("plus_minus", F.col("goals_for") - F.col("goals_against"))
