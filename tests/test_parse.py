@@ -75,3 +75,8 @@ def test_clean_text(spark):
 def test_bad_cells_count_grammar_failures_only(spark):
     assert _one(spark, ["", " ", "abc", "40000", "2.5", None, "5."], bad_integer_cell) == [0, 0, 1, 0, 0, 0, 1]
     assert _one(spark, ["5.", ".5", "1e3", "n/a"], bad_decimal_cell) == [0, 0, 1, 1]
+
+
+def test_a_whole_number_is_cut_by_one_pattern(spark):
+    plan = spark.range(1).select(parse_int(F.col("id").cast("string")).alias("n"))._jdf.queryExecution().analyzed().toString()
+    assert plan.lower().count("regexp_extract(") == 1 and "rlike" not in plan.lower()

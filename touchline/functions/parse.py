@@ -18,7 +18,8 @@ INT_GRAMMAR = r"^\s*[-+]?\d{1,15}(\.\d+)?\s*$"
 # Decimals additionally accept '5.' and '.5'.
 DEC_GRAMMAR = r"^\s*[-+]?(\d{1,15}(\.\d*)?|\.\d+)\s*$"
 
-_INT_PARTS = r"^\s*([-+]?)(\d{1,15})(?:\.(\d+))?\s*$"
+# The same numbers as INT_GRAMMAR; the group ends after the first fraction digit.
+_INT_TO_TENTHS = r"^\s*([-+]?\d{1,15}(?:\.\d)?)(?:(?<=\.\d)\d*)?\s*$"
 _DEC_PARTS = r"^\s*([-+]?)(\d{0,15})(?:\.(\d*))?\s*$"
 
 # Fraction digits kept exactly; anything beyond only matters for range tests.
@@ -49,15 +50,11 @@ def parse_int(c: Column | str) -> Column:
     does not follow the integer grammar.
 
     Rounding to an integer only depends on the first fraction digit, so the
-    result is exact however long the fraction is.
+    result is exact however long the fraction is.  One pattern both tests and
+    cuts the text: tables have many such cells in every row.
     """
-    c = _col(c)
-    sign = F.regexp_extract(c, _INT_PARTS, 1)
-    whole = F.regexp_extract(c, _INT_PARTS, 2).try_cast("long")
-    first_fraction_digit = F.substring(F.regexp_extract(c, _INT_PARTS, 3), 1, 1)
-    magnitude = whole + F.when(first_fraction_digit >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
-    value = F.when(sign == F.lit("-"), -magnitude).otherwise(magnitude)
-    return F.when(c.rlike(INT_GRAMMAR), value)
+    tenths = F.regexp_extract(_col(c), _INT_TO_TENTHS, 1).try_cast("decimal(16,1)")
+    return F.round(tenths).cast("long")
 
 
 def fits_int32(v: Column) -> Column:
@@ -136,22 +133,17 @@ def bad_decimal_cell(c: Column | str) -> Column:
     return F.when(blank_to_null(c).isNotNull() & ~c.rlike(DEC_GRAMMAR), F.lit(1)).otherwise(F.lit(0))
 
 
-# Accepted date layouts: the pattern that must match the start of the trimmed
-# text, and the layout that parses the matched part.  Day comes first in the
-# short forms; trailing text such as a time of day is ignored.
-DATE_LAYOUTS = [
-    (r"^(\d{4}-\d{2}-\d{2})", "yyyy-MM-dd"),
-    (r"^(\d{4}/\d{2}/\d{2})", "yyyy/MM/dd"),
-    (r"^(\d{1,2}/\d{1,2}/\d{4})", "d/M/yyyy"),
-    (r"^(\d{1,2}-\d{1,2}-\d{4})", "d-M-yyyy"),
-]
+# Accepted dates at the start of the trimmed text: four-digit year, month and day, or
+# day, month and year, joined by '-' or '/'.  Trailing text such as a time of day is
+# ignored.
+_YEAR_FIRST = r"^((?!0000)\d{4}(?:-\d{2}-|/\d{2}/)\d{2})"
+_DAY_FIRST = r"^(\d{1,2}([-/])\d{1,2}\2(?!0000)\d{4})"
 
 
 def parse_date(c: Column | str) -> Column:
-    """Date from the start of the trimmed text in one of ``DATE_LAYOUTS``;
-    impossible dates and year 0 give NULL.  The layouts cannot both match one
-    text, so taking the first parse that succeeds is the same as testing them
-    in order."""
+    """Date from the start of the trimmed text, year first or day first;
+    impossible dates and year 0 give NULL."""
     t = F.trim(_col(c))
-    parsed = F.coalesce(*[F.try_to_date(F.regexp_extract(t, pattern, 1), layout) for pattern, layout in DATE_LAYOUTS])
-    return F.when(F.year(parsed) > 0, parsed)
+    year_first = F.translate(F.regexp_extract(t, _YEAR_FIRST, 1), "/", "-")
+    day_first = F.regexp_replace(F.regexp_extract(t, _DAY_FIRST, 1), r"^(\d+).(\d+).(\d+)$", "$3-$2-$1")
+    return F.coalesce(year_first.try_cast("date"), day_first.try_cast("date"))
