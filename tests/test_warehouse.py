@@ -1,9 +1,12 @@
 """Warehouse jobs on the smallest data set: reloads change nothing, a stopped
 gold load resumes to the same state, and rollback undoes expansion."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from rawrows import base_raw
 from touchline.plans import lifecycle as L
 from touchline.plans.audit import audit_records
 from touchline.plans.validation import table_checksum
@@ -191,3 +194,11 @@ def test_a_defect_stops_the_load(loaded):
         planted = Warehouse(wh.spark, wh.root)
         planted.write_years(GOLD, "fact_event", undated, [None])
         L.require_integrity(planted)
+
+
+def test_silver_load_leaves_only_the_warehouse_tables(spark, tmp_path):
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(kept.rglob("part-*"))
+    silver_load(Warehouse(spark, str(tmp_path)), base_raw(spark), RunContext())
+    assert set(kept.rglob("part-*")) <= before
+    assert not list((tmp_path / "_work").iterdir())
