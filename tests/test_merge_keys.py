@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from touchline.operators import keys
 from touchline.operators.keys import assign_surrogate_keys, dense_number, running_sum
 from touchline.operators.merge import ACTION, action_counts, insert_missing, upsert, upsert_changed
 
@@ -69,3 +70,13 @@ def test_surrogate_keys_survive_reloads(spark):
     assert all(b[p] == k for p, k in a.items())
     assert len(set(b.values())) == len(b) == 199 and None not in b.values()
     assert c == b
+
+
+def test_first_rows_numbers_only_the_groups_it_needs(spark, monkeypatch):
+    df = spark.range(1000).select((F.col("id") % 10).alias("a"), (-F.col("id")).alias("b"))
+    sorted_rows, number = [], keys.dense_number
+    monkeypatch.setattr(keys, "dense_number", lambda rows, *a, **k: sorted_rows.append(rows.count()) or number(rows, *a, **k))
+    rows = {(r["a"], r["b"]) for r in keys.first_rows(df, ["a", "b"], 150).collect()}
+    assert rows == set(sorted((i % 10, -i) for i in range(1000))[:150])
+    assert sorted_rows == [200]
+    assert keys.first_rows(df, ["a", "b"], 5000).count() == 1000
