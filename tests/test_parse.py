@@ -80,3 +80,18 @@ def test_bad_cells_count_grammar_failures_only(spark):
 def test_a_whole_number_is_cut_by_one_pattern(spark):
     plan = spark.range(1).select(parse_int(F.col("id").cast("string")).alias("n"))._jdf.queryExecution().analyzed().toString()
     assert plan.lower().count("regexp_extract(") == 1 and "rlike" not in plan.lower()
+
+
+@pytest.mark.parametrize("parse", [parse_int, parse_date, lambda c: parse_decimal(c, 2, 14, lo=0), bad_integer_cell, bad_decimal_cell])
+def test_patterns_wait_for_cells_without_a_plain_form(spark, parse):
+    plan = spark.range(1).select(parse(F.col("id").cast("string")).alias("v"))._jdf.queryExecution().analyzed().toString().lower()
+    in_line, in_function = plan.split("lambdafunction(", 1)
+    assert "regexp" not in in_line and "rlike" not in in_line
+    assert "regexp" in in_function or "rlike" in in_function
+
+
+def test_text_close_to_a_plain_form_follows_the_grammar(spark):
+    numbers = ["0", "-7", "-0", "007", "7\x01", "-999999999999999", "1000000000000000", "9223372036854775807"]
+    assert _one(spark, numbers, parse_int) == [0, -7, 0, 7, None, -999999999999999, None, None]
+    days = ["2020-02-29", "2021-02-29", "2020-01-2 ", "0001-01-01", "10000-01-01", "-001-01-01"]
+    assert _one(spark, days, parse_date) == [dt.date(2020, 2, 29), None, None, dt.date(1, 1, 1), None, None]

@@ -7,6 +7,10 @@ deliberately narrow: no exponents, no thousands separators, ASCII digits only.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +49,19 @@ def clean_text(c: Column | str, default: str | None = UNKNOWN) -> Column:
     return trimmed if default is None else F.coalesce(trimmed, F.lit(default))
 
 
+def _is_plain_integer(c: Column) -> Column:
+    """True for digits written as a database prints them, with '-' at most.  Most cells are,
+    and this test costs far less than a pattern, which is left for the others."""
+    return (F.length(c) <= 15) & (c.try_cast("long").cast("string") == c)
+
+
+def _unusual(c: Column, parse: Callable[[Column], Column]) -> Column:
+    """``parse`` of a cell that has no plain form, as a function on an array of it.  In line,
+    the patterns of a table's many columns make the loop over its rows too large for the
+    JVM to compile, and all cells slow."""
+    return F.transform(F.array(c), parse)[0]
+
+
 def parse_int(c: Column | str) -> Column:
     """Whole number as bigint, rounded half away from zero; NULL if the text
     does not follow the integer grammar.
@@ -53,8 +70,9 @@ def parse_int(c: Column | str) -> Column:
     result is exact however long the fraction is.  One pattern both tests and
     cuts the text: tables have many such cells in every row.
     """
-    tenths = F.regexp_extract(_col(c), _INT_TO_TENTHS, 1).try_cast("decimal(16,1)")
-    return F.round(tenths).cast("long")
+    c = _col(c)
+    rounded = lambda c: F.round(F.regexp_extract(c, _INT_TO_TENTHS, 1).try_cast("decimal(16,1)")).cast("long")
+    return F.when(_is_plain_integer(c), c.try_cast("long")).when(c.isNotNull(), _unusual(c, rounded))
 
 
 def fits_int32(v: Column) -> Column:
@@ -110,27 +128,34 @@ def parse_decimal(
     The value must follow the decimal grammar and, before rounding, lie within
     the optional bounds; otherwise the result is NULL.
     """
-    d = _ExactDecimal(_col(c))
-    keep = d.ok & d.value.isNotNull()
-    if lo is not None:
-        b = F.lit(str(lo)).cast(_EXACT_TYPE)
-        keep = keep & (d.ge(b) if lo_inclusive else d.gt(b))
-    if hi is not None:
-        b = F.lit(str(hi)).cast(_EXACT_TYPE)
-        keep = keep & (d.le(b) if hi_inclusive else d.lt(b))
-    return F.when(keep, F.round(d.value, scale)).cast(f"decimal({precision},{scale})")
+    c = _col(c)
+    result = f"decimal({precision},{scale})"
+    bounds = [("ge" if lo_inclusive else "gt", lo), ("le" if hi_inclusive else "lt", hi)]
+    bounds = [(test, F.lit(str(b)).cast(_EXACT_TYPE)) for test, b in bounds if b is not None]
+
+    def exact(c: Column) -> Column:
+        d = _ExactDecimal(c)
+        keep = reduce(operator.and_, (getattr(d, test)(b) for test, b in bounds), d.ok & d.value.isNotNull())
+        return F.when(keep, F.round(d.value, scale)).cast(result)
+
+    whole = c.try_cast("long")
+    keep = reduce(operator.and_, (getattr(operator, test)(whole, b) for test, b in bounds), F.lit(True))
+    return F.when(_is_plain_integer(c), F.when(keep, whole).cast(result)).when(c.isNotNull(), _unusual(c, exact))
+
+
+def _bad_cell(c: Column, grammar: str) -> Column:
+    bad = lambda c: (blank_to_null(c).isNotNull() & ~c.rlike(grammar)).cast("int")
+    return F.when(c.isNull() | _is_plain_integer(c), F.lit(0)).otherwise(F.coalesce(_unusual(c, bad), F.lit(0)))
 
 
 def bad_integer_cell(c: Column | str) -> Column:
     """1 when a non-blank cell fails the integer grammar, else 0."""
-    c = _col(c)
-    return F.when(blank_to_null(c).isNotNull() & ~c.rlike(INT_GRAMMAR), F.lit(1)).otherwise(F.lit(0))
+    return _bad_cell(_col(c), INT_GRAMMAR)
 
 
 def bad_decimal_cell(c: Column | str) -> Column:
     """1 when a non-blank cell fails the decimal grammar, else 0."""
-    c = _col(c)
-    return F.when(blank_to_null(c).isNotNull() & ~c.rlike(DEC_GRAMMAR), F.lit(1)).otherwise(F.lit(0))
+    return _bad_cell(_col(c), DEC_GRAMMAR)
 
 
 # Accepted dates at the start of the trimmed text: four-digit year, month and day, or
@@ -142,8 +167,15 @@ _DAY_FIRST = r"^(\d{1,2}([-/])\d{1,2}\2(?!0000)\d{4})"
 
 def parse_date(c: Column | str) -> Column:
     """Date from the start of the trimmed text, year first or day first;
-    impossible dates and year 0 give NULL."""
-    t = F.trim(_col(c))
-    year_first = F.translate(F.regexp_extract(t, _YEAR_FIRST, 1), "/", "-")
-    day_first = F.regexp_replace(F.regexp_extract(t, _DAY_FIRST, 1), r"^(\d+).(\d+).(\d+)$", "$3-$2-$1")
-    return F.coalesce(year_first.try_cast("date"), day_first.try_cast("date"))
+    impossible dates and year 0 give NULL.  Only text other than yyyy-MM-dd is matched
+    with patterns."""
+    c = _col(c)
+    plain = (F.length(c) == 10) & (c >= "0001") & (c.try_cast("date").cast("string") == c)
+
+    def matched(c: Column) -> Column:
+        t = F.trim(c)
+        year_first = F.translate(F.regexp_extract(t, _YEAR_FIRST, 1), "/", "-")
+        day_first = F.regexp_replace(F.regexp_extract(t, _DAY_FIRST, 1), r"^(\d+).(\d+).(\d+)$", "$3-$2-$1")
+        return F.coalesce(year_first.try_cast("date"), day_first.try_cast("date"))
+
+    return F.when(plain, c.try_cast("date")).when(c.isNotNull(), _unusual(c, matched))
