@@ -4,6 +4,7 @@ included: NULL and empty texts, repeated rows, and columns with clashing names."
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -146,6 +147,26 @@ def test_toxicity_holds_on_unseen_documents(spark):
     assert all((scores[i] >= 0.5) == (i % 5 == 0) for i in range(300)) and scores[900] == scores[901] < 0.5
 
 
+def test_terms_are_looked_up_once_for_each_word_of_a_text(monkeypatch):
+    class Lookups(toxicity.TermCounter):
+        made = 0
+
+        def __getitem__(self, word):
+            Lookups.made += 1
+            return super().__getitem__(word)
+
+    terms = ["red$", "redd", "reddish$", "sky$"]
+    hashes = np.sort(np.array([xxhash.xxh64_intdigest(t, 42) for t in terms], np.uint64).view(np.int64))
+    place = {t: int(np.searchsorted(hashes, np.uint64(xxhash.xxh64_intdigest(t, 42)).view(np.int64))) for t in terms}
+    counter = Lookups(hashes)
+    texts = ["Red sky, red " * 50, None, "reddish 1red_red unknown"]
+    expected = [{place["red$"]: 100, place["sky$"]: 50}, {}, {place["reddish$"]: 1, place["redd"]: 1, place["red$"]: 2}]
+    assert counter.count(texts) == expected
+    assert Lookups.made < 20  # the first text alone has 150 words
+    monkeypatch.setattr(toxicity.TermCounter, "LIMIT", 2)  # known words are forgotten, counts stay
+    assert counter.count(texts[2:]) + counter.count(texts[:2]) == [expected[2], *expected[:2]]
+
+
 def test_toxicity_of_copies_without_telling_words(spark):
     pick = random.Random(4)  # made-up words; five of each text are its own
     texts = [" ".join([*(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{c}" for c in "qrstu"), *pick.choices(["und", "oder", "aber"], k=9)]) for i in range(60)]
