@@ -10,7 +10,7 @@ from rawrows import base_raw
 from touchline.plans import lifecycle as L
 from touchline.plans.audit import audit_records
 from touchline.plans.validation import table_checksum
-from touchline.plans.warehouse import GOLD, RunContext, StopRequested, gold_load, silver_load, silver_tables
+from touchline.plans.warehouse import GOLD, RunContext, StopRequested, _merge_fact, gold_load, silver_load, silver_tables
 from touchline.sources.raw import read_raw_tables
 from touchline.sources.store import Warehouse
 
@@ -202,3 +202,22 @@ def test_silver_load_leaves_only_the_warehouse_tables(spark, tmp_path):
     silver_load(Warehouse(spark, str(tmp_path)), base_raw(spark), RunContext())
     assert set(kept.rglob("part-*")) <= before
     assert not list((tmp_path / "_work").iterdir())
+
+
+def test_a_first_load_computes_each_row_of_a_fact_once(spark, scratch_dir):
+    schema = "player_id int, date_key int, club_id int, market_value_eur decimal(14,2), is_synthetic boolean"
+    given = [(1, 20200101, 7, None, False), (1, 20210101, 7, None, False), (2, 20210101, None, None, False)]
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    wh = Warehouse(spark, scratch_dir)
+    built = spark.createDataFrame(given, schema).mapInArrow(counted, schema)
+    assert _merge_fact(wh, "fact_valuation", built, RunContext(), []) == 3
+    assert computed.value == 3
+    stored = wh.read(GOLD, "fact_valuation").collect()
+    assert sorted((r["player_id"], r["date_key"], r["year"]) for r in stored) == [(1, 20200101, 2020), (1, 20210101, 2021), (2, 20210101, 2021)]
+    assert len({r["valuation_key"] for r in stored}) == 3

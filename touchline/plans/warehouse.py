@@ -165,27 +165,43 @@ def row_hash(columns: list[str]):
 def _merge_fact(wh: Warehouse, table: str, built: DataFrame, ctx: RunContext, batches: list[int]) -> int:
     """Upsert a fact by key and rewrite only the calendar years whose rows changed.
 
-    Changes are found on keys, years and row hashes alone; whole rows are read only for
-    the years that are written, and those of a first load go straight to storage.  Years
-    between which a row moves become current together, so a stop never loses one."""
+    The fact is computed once and read from a working copy.  All rows of a first load are new.
+    Later, changes are found on keys, years and row hashes alone; whole rows are read only for
+    the years that are written.  Years between which a row moves become current together, so a
+    stop never loses one."""
     keys, key_col = G.FACTS[table]
-    compare = [c for c in built.columns if c not in keys]
-    year = year_of_key("date_key").alias("year")
     stored = wh.read(GOLD, table)
-    narrow = built.select(*keys, row_hash(compare).alias("new"), year)
-    if stored is None:
-        none = F.lit(None)
-        top, known = 0, built.select(*keys, none.cast("long").alias(key_col), none.cast("long").alias("old"), none.cast("int").alias("old_year")).limit(0)
-    else:
-        top = stored.agg(F.coalesce(F.max(key_col), F.lit(0))).first()[0]
-        known = stored.select(*keys, key_col, row_hash(compare).alias("old"), F.col("year").alias("old_year"))
-    changed = narrow.join(known, keys, "left").where(F.col("old").isNull() | (F.col("old") != F.col("new")))
-    with wh.working_copy(changed) as changes:
-        _write_changes(wh, table, built, stored, changes, int(top), ctx, batches)
+
+    def committed(done: list[int | None]) -> None:
+        batches.extend(done)
+        if ctx.stop_after_fact_batches is not None and len(batches) >= ctx.stop_after_fact_batches:
+            raise StopRequested(f"stopped after {len(batches)} yearly fact batches")
+
+    with wh.working_copy(built) as rows:
+        if stored is None:
+            _write_first(wh, table, rows, committed)
+        else:
+            compare = [c for c in rows.columns if c not in keys]
+            top = stored.agg(F.coalesce(F.max(key_col), F.lit(0))).first()[0]
+            known = stored.select(*keys, key_col, row_hash(compare).alias("old"), F.col("year").alias("old_year"))
+            narrow = rows.select(*keys, row_hash(compare).alias("new"), year_of_key("date_key").alias("year"))
+            changed = narrow.join(known, keys, "left").where(F.col("old").isNull() | (F.col("old") != F.col("new")))
+            with wh.working_copy(changed) as changes:
+                _write_changes(wh, table, rows, stored, changes, int(top), committed)
     return wh.read(GOLD, table).count()
 
 
-def _write_changes(wh: Warehouse, table: str, built: DataFrame, stored: DataFrame | None, changes: DataFrame, top: int, ctx: RunContext, batches: list[int]) -> None:
+def _write_first(wh: Warehouse, table: str, rows: DataFrame, committed) -> None:
+    """Write all years of a fact that was not stored before.  Its keys follow the place of a
+    row in the stored ``rows``, so they need no sort and a repeated task gives the same ones."""
+    key_col = G.FACTS[table][1]
+    dated = rows.withColumn("year", year_of_key("date_key"))
+    years = [r["year"] for r in dated.select("year").distinct().collect()]
+    numbered = dated.select((F.monotonically_increasing_id() + 1).alias(key_col), *rows.columns, "year")
+    wh.write_years(GOLD, table, numbered, years or [None], after_commit=committed)
+
+
+def _write_changes(wh: Warehouse, table: str, built: DataFrame, stored: DataFrame, changes: DataFrame, top: int, committed) -> None:
     """Write the years of a fact that ``changes`` (keys, hashes and years) touch; new rows
     are numbered after ``top``."""
     keys, key_col = G.FACTS[table]
@@ -201,17 +217,10 @@ def _write_changes(wh: Warehouse, table: str, built: DataFrame, stored: DataFram
     moved = updates.where(~F.col("year").eqNullSafe(F.col("old_year"))).select("old_year", "year").distinct().collect()
     together = {y for r in moved for y in r}
     years |= together
-    if stored is not None and years:
+    if years:
         same_years = F.col("year").isin([y for y in years if y is not None]) | (F.col("year").isNull() if None in years else F.lit(False))
         rows = rows.unionByName(stored.where(same_years).join(changes.select(*keys), keys, "left_anti").select(*columns, "year"))
-
-    def committed(done: list[int | None]) -> None:
-        batches.extend(done)
-        if ctx.stop_after_fact_batches is not None and len(batches) >= ctx.stop_after_fact_batches:
-            raise StopRequested(f"stopped after {len(batches)} yearly fact batches")
-
-    if years or stored is None:
-        wh.write_years(GOLD, table, rows, list(years) or [None], after_commit=committed, together=together)
+        wh.write_years(GOLD, table, rows, list(years), after_commit=committed, together=together)
 
 
 def gold_load(wh: Warehouse, ctx: RunContext) -> DataFrame:
