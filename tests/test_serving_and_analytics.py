@@ -129,6 +129,11 @@ def test_position_profile_with_subtotals(played, players):
     ])
 
 
+def test_position_profile_adds_up_each_player_before_the_join(played, players, capsys):
+    D.position_profile(played, players).explain()
+    assert "keys=[player_id#" in capsys.readouterr().out
+
+
 def test_player_rates_need_more_than_the_least_minutes(spark):
     given = [(1, "L1", 2020, 900, 9, 1, 0), (1, "L1", 2021, 1800, 10, 3, 1), (2, "L1", 2021, 0, 0, 1, 0)]
     table = spark.createDataFrame(given, "player_id int, competition_id string, season smallint, minutes long, goals long, yellows long, reds long")

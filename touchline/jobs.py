@@ -314,6 +314,7 @@ def league_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_profile(spark: SparkSession, folder: str) -> DataFrame:
     p = _pipeline(spark, folder)
+    p.silver["appearances"].unpersist()  # read once here, so storing it would only cost time
     return D.position_profile(p.gold["fact_performance"], p.gold["dim_player"])
 
 

@@ -56,17 +56,20 @@ def league_leaders(agg_player_season: DataFrame, n: int = 10) -> DataFrame:
 def position_profile(fact_performance: DataFrame, dim_player: DataFrame) -> DataFrame:
     """Totals and goals per 90 by position and sub-position, with position
     subtotals and a grand total (NULL marks the rolled-up level)."""
-    f = fact_performance.where(~F.col("is_synthetic")).join(
-        dim_player.select("player_id", "position", "sub_position"), "player_id", "inner"
+    # Added up by player first: the join and the distinct count then see a player once.
+    f = fact_performance.where(~F.col("is_synthetic")).groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("appearances"),
+        F.sum("goals").alias("goals"),
+        F.sum("assists").alias("assists"),
+        F.sum("minutes_played").alias("minutes"),
+        F.sum("yellow_cards").alias("yellows"),
+        F.sum("red_cards").alias("reds"),
     )
+    f = f.join(dim_player.select("player_id", "position", "sub_position"), "player_id", "inner")
     r = f.rollup("position", "sub_position").agg(
-        F.count(F.lit(1)).cast("long").alias("appearances"),
+        F.sum("appearances").cast("long").alias("appearances"),
         F.count_distinct("player_id").cast("long").alias("players"),
-        F.sum("goals").cast("long").alias("goals"),
-        F.sum("assists").cast("long").alias("assists"),
-        F.sum("minutes_played").cast("long").alias("minutes"),
-        F.sum("yellow_cards").cast("long").alias("yellows"),
-        F.sum("red_cards").cast("long").alias("reds"),
+        *(F.sum(c).cast("long").alias(c) for c in ["goals", "assists", "minutes", "yellows", "reds"]),
     )
     return r.withColumn("goals_per_90", _per_90(F.col("goals"), F.col("minutes"), False))
 
