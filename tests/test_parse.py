@@ -27,7 +27,7 @@ def _one(spark, values, expr):
         (" 7 ", 7), ("+3", 3), ("2.5", 3), ("-2.5", -3), ("2.4999", 2), ("-0.4", 0), ("\t12\n", 12),
         ("5.", None), (".5", None), ("1e3", None), ("1,000", None), ("1234567890123456", None),
         ("123456789012345", 123456789012345), ("abc", None), ("", None), (None, None), ("90+2", None),
-        ("2.50000000000000000000000001", 3),
+        ("2.50000000000000000000000001", 3), ("007", 7), ("0", 0), ("\x015", None), ("1000000000000000", None),
     ],
 )
 def test_parse_int(spark, text, expected):

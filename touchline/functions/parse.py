@@ -11,6 +11,7 @@ import operator
 from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,10 +50,16 @@ def clean_text(c: Column | str, default: str | None = UNKNOWN) -> Column:
     return trimmed if default is None else F.coalesce(trimmed, F.lit(default))
 
 
+#: The least whole number of 1, 2, ... 15 digits.
+_LEAST_OF_LENGTH = np.array([0, *(10**n for n in range(1, 15))], dtype="int64")
+
+
 def _is_plain_integer(c: Column) -> Column:
-    """True for digits written as a database prints them, with '-' at most.  Most cells are,
-    and this test costs far less than a pattern, which is left for the others."""
-    return (F.length(c) <= 15) & (c.try_cast("long").cast("string") == c)
+    """True for up to 15 digits without sign, space or leading zero: only then has the number
+    as many digits as the text has characters.  Most cells are such, and this test costs far
+    less than a pattern, which is left for the others."""
+    least = F.get(F.lit(_LEAST_OF_LENGTH), F.octet_length(c) - 1)
+    return F.coalesce(c.try_cast("long") >= least, F.lit(False))
 
 
 def _unusual(c: Column, parse: Callable[[Column], Column]) -> Column:
